@@ -76,31 +76,36 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def number_in_order(
-    df: DataFrame, order_columns: Sequence[str], id_column: str, start: Column | int = 0
+    df: DataFrame,
+    order_columns: Sequence[str],
+    id_column: str,
+    start: Column | int = 0,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Number the rows of ``df`` 1..n in ascending order of ``order_columns`` and
-    add ``start`` (an int or a one-value column expression such as a current
-    maximum id). Rows must be distinct on ``order_columns``.
-
-    Distributed: rows are range-partitioned on the order, each partition numbers
-    its own rows, and a partition's offset is the count of rows in the partitions
-    before it. Only the per-partition counts, bounded by the number of
-    partitions, are broadcast. The partitioned rows are checkpointed so that the
-    counts and the numbering see the same partitions.
+    """Number the rows of ``df`` 1..n in ascending order of ``order_columns``
+    (within each of ``groups`` when given) and add ``start`` (an int or a
+    one-value column such as a current maximum id). Rows must be distinct on
+    groups + order columns.
+
+    Distributed: rows are range-partitioned on groups + order, each partition
+    numbers its own rows, and a row's offset is the count of rows of its group
+    in earlier partitions. Only those per-partition counts, bounded by the
+    number of partitions times the groups they hold, are broadcast. The
+    partitioned rows are checkpointed so that the counts and the numbering see
+    the same partitions.
     """
-    ranged = (
-        df.repartitionByRange(*[col(c).asc() for c in order_columns])
-        .withColumn("__part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    order = [col(c).asc() for c in (*groups, *order_columns)]
+    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    gcols = [col(g) for g in groups]
+    counts = ranged.groupBy(*gcols, F.col("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*gcols).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*gcols, "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*[col(c).asc() for c in order_columns]))
+        "__local",
+        F.row_number().over(Window.partitionBy("__part", *gcols).orderBy(*[col(c).asc() for c in order_columns])),
     )
     start_col = F.lit(start) if isinstance(start, int) else start
-    numbered = local.join(F.broadcast(offsets), "__part").withColumn(
+    numbered = local.join(F.broadcast(offsets), [*groups, "__part"]).withColumn(
         id_column, (start_col + F.col("__offset") + F.col("__local")).cast("int")
     )
     return numbered.drop("__part", "__offset", "__local")
