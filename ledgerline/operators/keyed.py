@@ -70,9 +70,15 @@ def upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once; null keys count as equal."""
-    w = Window.partitionBy(*[col(k) for k in keys])
-    return df.withColumn("__n", F.count(F.lit(1)).over(w)).filter(F.col("__n") > 1).drop("__n")
+    """Every row whose key occurs more than once; null keys count as equal.
+
+    Keys are counted with a partially aggregated group-by, and only repeated
+    keys are joined back, so a very common key is combined map-side rather
+    than gathered whole into one window task."""
+    repeated = (
+        df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n")
+    )
+    return df.join(repeated, null_safe_on(df, repeated, keys), "left_semi")
 
 
 def number_in_order(
