@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.schemas import schema_of
 from ledgerline.functions.expressions import col, over_length
 from ledgerline.operators.graph import connected_components, star_edges
 from ledgerline.operators.keyed import first_per_key, upsert
@@ -173,7 +174,7 @@ class ShopSalesJob:
 def _schema(ddl: str):
     from pyspark.sql import types as T
 
-    return T.StructType.fromDDL(ddl)
+    return schema_of(ddl)
 
 
 # ---------------------------------------------------------------- identity clusters

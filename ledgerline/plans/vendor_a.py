@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.schemas import schema_of
 from ledgerline.functions.expressions import col, guarded_ratio, masked_amount, moscow_midnight_bounds
 from ledgerline.operators.keyed import duplicate_rows, latest_per_key, upsert
 from ledgerline.sources.store import TableStore
@@ -262,7 +263,7 @@ class DailyFeed:
 def _ddl(s: str):
     from pyspark.sql import types as T
 
-    return T.StructType.fromDDL(s)
+    return schema_of(s)
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -16,32 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.schemas import schema_of
 from ledgerline.functions.expressions import col, flag_to_boolean, trim_lower
 from ledgerline.operators.keyed import absent_from, insert_if_absent, surrogate_keys
 from ledgerline.sources.store import TableStore
 
 DIMENSION_SCHEMAS: dict[str, T.StructType] = {
-    "dim_categories": T.StructType.fromDDL("category_id int, category_name string"),
-    "dim_regions": T.StructType.fromDDL("region_id int, region_name string"),
-    "dim_payment_methods": T.StructType.fromDDL("payment_method_id int, payment_method_name string"),
-    "dim_products": T.StructType.fromDDL("product_id string, product_name string, category_id int"),
-    "dim_stores": T.StructType.fromDDL("store_id string, region_id int"),
-    "dim_campaigns": T.StructType.fromDDL("campaign_id bigint, campaign_name string, category_id int"),
+    "dim_categories": schema_of("category_id int, category_name string"),
+    "dim_regions": schema_of("region_id int, region_name string"),
+    "dim_payment_methods": schema_of("payment_method_id int, payment_method_name string"),
+    "dim_products": schema_of("product_id string, product_name string, category_id int"),
+    "dim_stores": schema_of("store_id string, region_id int"),
+    "dim_campaigns": schema_of("campaign_id bigint, campaign_name string, category_id int"),
 }
 
 FACT_SCHEMAS: dict[str, T.StructType] = {
-    "fact_marketplace_sales": T.StructType.fromDDL(
+    "fact_marketplace_sales": schema_of(
         "transaction_id bigint, date timestamp_ntz, product_id string, category_id int, region_id int, "
         "payment_method_id int, units_sold int, price decimal(10,2), total_revenue decimal(12,2)"
     ),
-    "fact_retail_sales": T.StructType.fromDDL(
+    "fact_retail_sales": schema_of(
         "date date, store_id string, product_id string, category_id int, region_id int, "
         "inventory_level decimal(18,4), units_sold decimal(18,4), units_ordered decimal(18,4), "
         "demand_forecast decimal(18,4), price decimal(10,2), discount decimal(5,2), "
         "competitor_pricing decimal(10,2), weather_condition string, holiday_promotion boolean, "
         "seasonality string"
     ),
-    "fact_advertising_campaigns": T.StructType.fromDDL(
+    "fact_advertising_campaigns": schema_of(
         "campaign_id bigint, start_date date, end_date date, duration_days int, total_budget decimal(12,2)"
     ),
 }

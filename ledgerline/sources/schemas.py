@@ -8,8 +8,66 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_PRIMITIVES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def _split_top(spec: str, sep: str = ",") -> list[str]:
+    parts, depth, cur = [], 0, ""
+    for ch in spec:
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == sep and depth == 0:
+            parts.append(cur.strip())
+            cur = ""
+        else:
+            cur += ch
+    if cur.strip():
+        parts.append(cur.strip())
+    return parts
+
+
+def data_type(spec: str) -> T.DataType:
+    """A Spark type from its SQL name (primitives, decimal(p,s), array<...>,
+    struct<name: type, ...>), without needing a running session."""
+    spec = spec.strip()
+    low = spec.lower()
+    if low in _PRIMITIVES:
+        return _PRIMITIVES[low]
+    if low.startswith("decimal(") and low.endswith(")"):
+        p, sc = low[len("decimal("):-1].split(",")
+        return T.DecimalType(int(p), int(sc))
+    if low.startswith("array<") and low.endswith(">"):
+        return T.ArrayType(data_type(spec[len("array<"):-1]))
+    if low.startswith("struct<") and low.endswith(">"):
+        fields = []
+        for part in _split_top(spec[len("struct<"):-1]):
+            name, t = part.split(":", 1)
+            fields.append(T.StructField(name.strip(), data_type(t)))
+        return T.StructType(fields)
+    raise ValueError(f"unsupported type {spec!r}")
+
+
+def schema_of(spec: str) -> T.StructType:
+    """A schema from ``"name type, name type, ..."``."""
+    fields = []
+    for part in _split_top(spec):
+        name, t = part.split(None, 1)
+        fields.append(T.StructField(name, data_type(t)))
+    return T.StructType(fields)
+
+
+_schema = schema_of
 
 
 # Store daily stock and sales, in staging column order.

@@ -75,3 +75,18 @@ class TableStore:
             return self.replace(name, df)
         df.write.mode("append").parquet(path)
         return path
+
+    # -- versions tied to an external sequence (stream micro-batch ids) --
+    def read_as_of(self, name: str, version: int, schema: T.StructType) -> DataFrame:
+        """The latest committed version numbered at most ``version``; empty when none."""
+        older = [v for v in self.versions(name) if v <= version]
+        if not older:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.root}/{name}/v={older[-1]}").select(*schema.fieldNames())
+
+    def write_version(self, name: str, version: int, df: DataFrame) -> str:
+        """Write ``df`` as version ``version``, replacing a partial or earlier
+        attempt at the same number."""
+        path = f"{self.root}/{name}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        return path
