@@ -90,11 +90,15 @@ def revenue_between(campaigns: DataFrame, running: DataFrame) -> DataFrame:
     start or a date is null."""
     bounds = running.agg(F.min("date").alias("__lo"), F.max("date").alias("__hi"))
     lo, hi = bounds.select("__lo").scalar(), bounds.select("__hi").scalar()
-    c = campaigns.withColumn("__s", F.greatest(col("start_date"), lo)).withColumn("__e", F.least(col("end_date"), hi))
+    # greatest/least skip nulls, so a campaign without both dates is kept out explicitly.
+    dated = col("start_date").isNotNull() & col("end_date").isNotNull()
+    c = campaigns.withColumn("__s", F.when(dated, F.greatest(col("start_date"), lo))).withColumn(
+        "__e", F.when(dated, F.least(col("end_date"), hi))
+    )
     end_tot = running.select(col("date").alias("__e"), col("running").alias("__end_total"))
     before_tot = running.select(F.date_add(col("date"), 1).alias("__s"), col("running").alias("__before_total"))
     joined = c.join(end_tot, "__e", "left").join(before_tot, "__s", "left")
-    inside = col("__s") <= col("__e")
+    inside = F.coalesce(col("__s") <= col("__e"), F.lit(False))
     revenue = F.when(
         inside, F.coalesce(col("__end_total"), F.lit(0)) - F.coalesce(col("__before_total"), F.lit(0))
     ).otherwise(F.lit(0))
