@@ -429,7 +429,9 @@ def run_dashboard_kpis(spark, data_dir: str) -> DataFrame:
     from ledgerline.session import fresh_location
     from ledgerline.sources.store import TableStore
 
-    marts = _marts(spark, data_dir)
+    from ledgerline.plans.marts import marts_from
+
+    marts = marts_from(spark, data_dir, materialize=True)
     store = TableStore(spark, fresh_location(spark, "dashboard-marts"))
     publish_marts({k: marts[k] for k in ("mart_sales_overview", "mart_inventory_vs_demand")}, store)
     inventory = read_mart(store, "mart_inventory_vs_demand") if store.exists("mart_inventory_vs_demand") else None

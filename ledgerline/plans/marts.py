@@ -168,10 +168,10 @@ def read_mart(store: TableStore, name: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def marts_from(spark, data_dir: str) -> dict[str, DataFrame]:
+def marts_from(spark, data_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
     from ledgerline.plans.warehouse import warehouse_from
 
-    return all_marts(warehouse_from(spark, data_dir))
+    return all_marts(warehouse_from(spark, data_dir, materialize))
 
 
 def run_mart_sales_overview(spark, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def publish_to(spark, data_dir: str, root: str | None = None) -> TableStore:
     from ledgerline.session import fresh_location
 
     store = TableStore(spark, root or fresh_location(spark, "marts"))
-    publish_marts(marts_from(spark, data_dir), store)
+    publish_marts(marts_from(spark, data_dir, materialize=True), store)
     return store
 
 
@@ -206,7 +206,7 @@ def run_marts_publish(spark, data_dir: str) -> DataFrame:
     """Publish the four marts twice (the second replaces the first) and report
     each mart's row count as read back by name."""
     store = publish_to(spark, data_dir)
-    publish_marts(marts_from(spark, data_dir), store)
+    publish_marts(marts_from(spark, data_dir, materialize=True), store)
     rows = [(name, read_mart(store, name).count()) for name in MART_NAMES]
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")
 

@@ -152,7 +152,7 @@ def _published(spark, data_dir, names):
     from ledgerline.session import fresh_location
     from ledgerline.sources.store import TableStore
 
-    marts = marts_from(spark, data_dir)
+    marts = marts_from(spark, data_dir, materialize=len(names) > 1)
     store = TableStore(spark, fresh_location(spark, "report-marts"))
     publish_marts({k: marts[k] for k in names}, store)
     return store

@@ -66,12 +66,16 @@ def posting_lines(pages: DataFrame) -> DataFrame:
     """Every data line of every posting report, typed by header name."""
     reports = pages.where(col("endpoint").isin(list(POSTING_ENDPOINTS)) & col("body").isNotNull())
     scheme = F.when(col("endpoint") == "postings_fbo", "FBO").otherwise("FBS")
-    split_lines = F.split(F.regexp_replace("body", "\r", ""), "\n")
-    lines = reports.select(
+    # Split each report once; the header travels with its lines, so it is not
+    # re-derived from the whole body for every line.
+    split_reports = reports.select(
         "project",
         scheme.alias("delivery_schema"),
-        F.split(split_lines.getItem(0), ";").alias("__header"),
-        F.posexplode(split_lines).alias("__pos", "__line"),
+        F.split(F.regexp_replace("body", "\r", ""), "\n").alias("__lines"),
+    ).select("project", "delivery_schema", F.col("__lines").getItem(0).alias("__first"), "__lines")
+    lines = split_reports.select(
+        "project", "delivery_schema", F.split("__first", ";").alias("__header"),
+        F.posexplode("__lines").alias("__pos", "__line"),
     )
     data = lines.where((col("__pos") > 0) & (F.length("__line") > 0)).withColumn("__fields", F.split("__line", ";"))
     typed = []

@@ -257,9 +257,16 @@ def staging_from(spark: SparkSession, data_dir: str) -> Staging:
     )
 
 
-def warehouse_from(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The warehouse one load builds from empty over the inputs in ``data_dir``."""
-    return warehouse_in_memory(spark, staging_from(spark, data_dir))
+def warehouse_from(spark: SparkSession, data_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
+    """The warehouse one load builds from empty over the inputs in ``data_dir``.
+
+    With ``materialize`` the facts are checkpointed once, for jobs that read
+    them several times (the way marts read a written warehouse)."""
+    wh = warehouse_in_memory(spark, staging_from(spark, data_dir))
+    if materialize:
+        for name in ("fact_retail_sales", "fact_marketplace_sales"):
+            wh[name] = wh[name].checkpoint()
+    return wh
 
 
 def run_dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
