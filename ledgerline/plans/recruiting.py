@@ -173,14 +173,27 @@ class RecruitingSync:
 
 def state_durations(logs: DataFrame) -> DataFrame:
     """Time spent in each state: per vacancy, changes ordered by time then state;
-    a state lasts until the next change."""
+    a state lasts until the next change.
+
+    The next change is found within (vacancy, month) partitions, so a vacancy
+    with a huge log spreads over many tasks; the last change of each month then
+    takes the first change of the vacancy's next month that has one, from a
+    small table with one row per vacancy and month."""
     rows = logs.select(
         decimal_id(col("vacancy_id")).alias("vacancy_id"),
         "state",
         local_wall_clock(col("changed_at")).alias("entered_at"),
     ).where(col("vacancy_id").isNotNull() & col("entered_at").isNotNull()).distinct()
-    w = Window.partitionBy("vacancy_id").orderBy(col("entered_at"), col("state").asc_nulls_first())
-    out = rows.withColumn("left_at", F.lead("entered_at").over(w))
+    rows = rows.withColumn("__month", F.trunc("entered_at", "month"))
+    within = Window.partitionBy("vacancy_id", "__month").orderBy(col("entered_at"), col("state").asc_nulls_first())
+    rows = rows.withColumn("__next", F.lead("entered_at").over(within))
+    months = rows.groupBy("vacancy_id", "__month").agg(F.min("entered_at").alias("__first"))
+    across = Window.partitionBy("vacancy_id").orderBy("__month")
+    following = months.select("vacancy_id", "__month", F.lead("__first").over(across).alias("__next_month_first"))
+    out = rows.join(following, ["vacancy_id", "__month"], "left").select(
+        "vacancy_id", "state", "entered_at",
+        F.coalesce(col("__next"), col("__next_month_first")).alias("left_at"),
+    )
     hours = (F.unix_micros(col("left_at").cast("timestamp")) - F.unix_micros(col("entered_at").cast("timestamp"))) / 3.6e9
     return out.withColumn("hours_in_state", hours.cast("double"))
 

@@ -100,21 +100,26 @@ def new_products(market: DataFrame, categories: DataFrame, existing: DataFrame)
     product the lowest by name, then category id, is added unless stored."""
     cand = market.where(col("product_id").isNotNull()).join(
         categories, market["category"] == categories["category_name"], "inner"
-    ).select("product_id", "product_name", "category_id")
+    ).select("product_id", "product_name", "category_id").distinct()
     return insert_if_absent(existing, cand, ["product_id"])
 
 
 def new_stores(retail: DataFrame, regions: DataFrame, existing: DataFrame) -> DataFrame:
     """Stores whose region matches a member exactly; a store seen under several
     regions keeps the lowest region id."""
-    cand = retail.join(regions, retail["region"] == regions["region_name"], "inner").select("store_id", "region_id")
+    # Distinct first: a store holding a large share of all rows collapses map-side.
+    cand = (
+        retail.join(regions, retail["region"] == regions["region_name"], "inner")
+        .select("store_id", "region_id")
+        .distinct()
+    )
     return insert_if_absent(existing, cand, ["store_id"])
 
 
 def new_campaigns(ads: DataFrame, categories: DataFrame, existing: DataFrame) -> DataFrame:
     cand = ads.join(categories, ads["category"] == categories["category_name"], "inner").select(
         "campaign_id", col("name").alias("campaign_name"), "category_id"
-    )
+    ).distinct()
     return insert_if_absent(existing, cand, ["campaign_id"])
 
 
