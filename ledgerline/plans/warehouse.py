@@ -179,31 +179,55 @@ class Staging:
     ads: DataFrame
 
 
+class LazyWarehouse(dict):
+    """The nine tables of one load from empty, each built on first use.
+
+    Dimensions are checkpointed once built (they are small and read by every
+    fact and mart); facts stay lazy plans."""
+
+    def __init__(self, spark: SparkSession, staging: Staging):
+        super().__init__()
+        self._spark = spark
+        self._staging = staging
+        self._builders = {
+            "dim_categories": lambda: new_categories(staging.retail, _empty(spark, "dim_categories")).checkpoint(),
+            "dim_regions": lambda: new_regions(staging.market, staging.retail, _empty(spark, "dim_regions")).checkpoint(),
+            "dim_payment_methods": lambda: new_payment_methods(
+                staging.market, _empty(spark, "dim_payment_methods")
+            ).checkpoint(),
+            "dim_products": lambda: new_products(staging.market, self["dim_categories"], _empty(spark, "dim_products")),
+            "dim_stores": lambda: new_stores(staging.retail, self["dim_regions"], _empty(spark, "dim_stores")),
+            "dim_campaigns": lambda: new_campaigns(staging.ads, self["dim_categories"], _empty(spark, "dim_campaigns")),
+            "fact_marketplace_sales": lambda: new_marketplace_sales(
+                staging.market, self["dim_categories"], self["dim_regions"], self["dim_payment_methods"],
+                _empty(spark, "fact_marketplace_sales"),
+            ),
+            "fact_retail_sales": lambda: new_retail_sales(
+                staging.retail, self["dim_categories"], self["dim_regions"], _empty(spark, "fact_retail_sales")
+            ),
+            # A load holds each distinct campaign row once (see load_warehouse).
+            "fact_advertising_campaigns": lambda: advertising_rows(staging.ads).distinct(),
+        }
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = self._builders[name]()
+        self[name] = df
+        return df
+
+    def keys(self):
+        return self._builders.keys()
+
+    def values(self):
+        return [self[k] for k in self._builders]
+
+    def items(self):
+        return [(k, self[k]) for k in self._builders]
+
+
 def warehouse_in_memory(spark: SparkSession, staging: Staging) -> dict[str, DataFrame]:
-    """The nine tables one load builds from an empty warehouse, as DataFrames.
-
-    The dimensions are checkpointed once computed (they are small and read by
-    every fact and mart); the facts stay lazy."""
-    cats = new_categories(staging.retail, _empty(spark, "dim_categories")).checkpoint()
-    regions = new_regions(staging.market, staging.retail, _empty(spark, "dim_regions")).checkpoint()
-    methods = new_payment_methods(staging.market, _empty(spark, "dim_payment_methods")).checkpoint()
-    products = new_products(staging.market, cats, _empty(spark, "dim_products"))
-    stores = new_stores(staging.retail, regions, _empty(spark, "dim_stores"))
-    campaigns = new_campaigns(staging.ads, cats, _empty(spark, "dim_campaigns"))
-    return {
-        "dim_categories": cats,
-        "dim_regions": regions,
-        "dim_payment_methods": methods,
-        "dim_products": products,
-        "dim_stores": stores,
-        "dim_campaigns": campaigns,
-        "fact_marketplace_sales": new_marketplace_sales(
-            staging.market, cats, regions, methods, _empty(spark, "fact_marketplace_sales")
-        ),
-        "fact_retail_sales": new_retail_sales(staging.retail, cats, regions, _empty(spark, "fact_retail_sales")),
-        # A load holds each distinct campaign row once (see load_warehouse).
-        "fact_advertising_campaigns": advertising_rows(staging.ads).distinct(),
-    }
+    """The nine tables one load builds from an empty warehouse, as DataFrames
+    built on first use."""
+    return LazyWarehouse(spark, staging)
 
 
 def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) -> dict[str, int]:
