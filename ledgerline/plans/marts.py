@@ -261,3 +261,23 @@ MART_SQL = {name: marts_sql(f" SELECT * FROM {name}") for name in MART_NAMES}
 MARTS_PUBLISH_SQL = marts_sql(
     " " + " UNION ALL ".join(f"SELECT '{n}' AS mart_name, count(*) AS row_count FROM {n}" for n in MART_NAMES)
 )
+
+
+def scan_mart(store: TableStore, name: str, keywords=("date", "month")) -> DataFrame:
+    """Read a published mart by name and parse its text date columns (those
+    whose name holds a keyword, any case) when every value parses."""
+    from ledgerline.functions.tables import coerce_date_columns
+
+    return coerce_date_columns(read_mart(store, name), keywords)
+
+
+def run_mart_scan(spark, data_dir: str) -> DataFrame:
+    """Publish the sales overview mart and read it back by name."""
+    from ledgerline.session import fresh_location
+
+    store = TableStore(spark, fresh_location(spark, "mart-scan"))
+    publish_marts({"mart_sales_overview": marts_from(spark, data_dir)["mart_sales_overview"]}, store)
+    return scan_mart(store, "mart_sales_overview")
+
+
+MART_SCAN_SQL = MART_SQL["mart_sales_overview"]

@@ -360,3 +360,17 @@ UNION ALL SELECT 'applicant_logs', (SELECT count(*) FROM alog),
        (SELECT count(*) FROM (SELECT DISTINCT {_num_id('vacancy_id')}, {_num_id('applicant_id')}, changed_at FROM alog
                               WHERE {_num_id('vacancy_id')} IS NOT NULL AND {_num_id('applicant_id')} IS NOT NULL))
 """
+
+
+def run_json_records_round_trip(spark, data_dir: str) -> DataFrame:
+    """Vacancies written as JSON records (null fields kept) and read back with
+    the declared schema: the read equals what was written."""
+    from ledgerline.session import fresh_location
+    from ledgerline.sources.files import read_json_records, write_json_records
+
+    rows = vacancies(_feed(spark, data_dir))
+    path = write_json_records(rows, fresh_location(spark, "vacancy-json"))
+    return read_json_records(spark, [path], rows.schema)
+
+
+JSON_RECORDS_ROUND_TRIP_SQL = HR_VACANCIES_SQL

@@ -230,3 +230,22 @@ REPORT_DATE_COLUMN_SQL = """
 SELECT * FROM (VALUES ('mart_sales_overview', 'date'), ('mart_sales_by_category_region', 'date'),
                       ('mart_inventory_vs_demand', 'date'), ('mart_campaign_effectiveness', 'start_date'))
 """
+
+
+def run_report_export(spark, data_dir: str) -> DataFrame:
+    """The report of ``run_report_query`` exported in full as CSV with a header
+    and read back as typed rows."""
+    from ledgerline.session import fresh_location
+    from ledgerline.sources.files import CSV_READ_OPTIONS
+
+    store = _published(spark, data_dir, ["mart_sales_by_category_region"])
+    result = report(
+        store.read("mart_sales_by_category_region"), preset="Last 30 days",
+        filters={"region_name": ["North", "South"]}, function="sum", column="revenue", group_by=["category_name"],
+    )
+    path = export(result, fresh_location(spark, "report-export"))
+    back = spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": ""}).csv(path)
+    return back.select(col("category_name"), col("revenue").cast("decimal(38,6)").alias("revenue"))
+
+
+REPORT_EXPORT_SQL = REPORT_QUERY_SQL

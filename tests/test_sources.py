@@ -94,3 +94,14 @@ def test_store_versions(spark):
 def test_declared_types_build_without_a_session():
     t = data_type("array<struct<sku: bigint, name: string, p: decimal(19,2)>>")
     assert t.simpleString() == "array<struct<sku:bigint,name:string,p:decimal(19,2)>>"
+
+
+def test_json_array_files_become_rows(spark):
+    import os
+
+    folder = _tmp()
+    with open(os.path.join(folder, "page.json"), "w") as fh:
+        # A made-up API response page holding a record list.
+        fh.write('[{"id": 1, "v": "a"}, {"id": 2, "v": null}]')
+    back = files.read_json_records(spark, [folder], schema_of("id bigint, v string"), arrays=True)
+    assert sorted(map(tuple, back.collect())) == [(1, "a"), (2, None)]
