@@ -616,3 +616,24 @@ SELECT store_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n
 FROM fact_retail_sales WHERE units_sold IS NOT NULL AND demand_forecast IS NOT NULL
 GROUP BY store_id, CAST(date_trunc('month', date) AS DATE)
 """)
+
+DASHBOARD_KPIS_SQL = _m("""
+, b AS (SELECT greatest(min(date), CAST(max(date) - INTERVAL 30 DAY AS DATE)) AS lo, max(date) AS hi
+        FROM mart_sales_overview),
+s AS (SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,6)) AS revenue,
+             CAST(coalesce(sum(units_sold), 0) AS DECIMAL(38,4)) AS units
+      FROM mart_sales_overview WHERE date BETWEEN (SELECT lo FROM b) AND (SELECT hi FROM b)),
+snap AS (SELECT max(date) AS d FROM mart_inventory_vs_demand WHERE date <= (SELECT hi FROM b)),
+stock AS (SELECT CASE WHEN (SELECT d FROM snap) IS NOT NULL
+                      THEN CAST(coalesce(sum(inventory_level), 0) AS DECIMAL(38,4)) END AS inv
+          FROM mart_inventory_vs_demand WHERE date = (SELECT d FROM snap)),
+w AS (SELECT CAST(sum(demand_forecast) AS DOUBLE) / count(DISTINCT date) AS daily
+      FROM mart_inventory_vs_demand
+      WHERE date BETWEEN (SELECT d FROM snap) - INTERVAL 30 DAY AND (SELECT d FROM snap))
+SELECT revenue, units, CASE WHEN units > 0 THEN CAST(revenue AS DOUBLE) / CAST(units AS DOUBLE) ELSE 0 END,
+       (SELECT d FROM snap), (SELECT inv FROM stock),
+       CASE WHEN (SELECT daily FROM w) > 0 THEN CAST((SELECT inv FROM stock) AS DOUBLE) / (SELECT daily FROM w) END,
+       CASE WHEN units > 0 AND (SELECT inv FROM stock) > 0
+            THEN CAST(units AS DOUBLE) / CAST((SELECT inv FROM stock) AS DOUBLE) END
+FROM s
+""")

@@ -374,3 +374,42 @@ def run_json_records_round_trip(spark, data_dir: str) -> DataFrame:
 
 
 JSON_RECORDS_ROUND_TRIP_SQL = HR_VACANCIES_SQL
+
+
+def time_to_fill(logs: DataFrame) -> DataFrame:
+    """Per vacancy: its first OPEN change, the first CLOSED change with reason
+    'Filled' at or after it, and the days between (null while unfilled)."""
+    rows = logs.select(
+        decimal_id(col("vacancy_id")).alias("vacancy_id"),
+        "state",
+        "account_vacancy_close_reason",
+        local_wall_clock(col("changed_at")).alias("t"),
+    ).where(col("vacancy_id").isNotNull() & col("t").isNotNull())
+    opened = rows.where(col("state") == "OPEN").groupBy("vacancy_id").agg(F.min("t").alias("opened_at"))
+    filled = (
+        rows.where((col("state") == "CLOSED") & (col("account_vacancy_close_reason") == "Filled"))
+        .join(opened, "vacancy_id")
+        .where(col("t") >= col("opened_at"))
+        .groupBy("vacancy_id")
+        .agg(F.min("t").alias("filled_at"))
+    )
+    out = opened.join(filled, "vacancy_id", "left")
+    secs = F.unix_seconds(col("filled_at").cast("timestamp")) - F.unix_seconds(col("opened_at").cast("timestamp"))
+    return out.select("vacancy_id", "opened_at", "filled_at", (secs / 86400.0).cast("double").alias("days_to_fill"))
+
+
+def run_hr_time_to_fill(spark, data_dir: str) -> DataFrame:
+    feed = _feed(spark, data_dir)
+    return time_to_fill(vacancy_logs(feed, vacancies(feed)))
+
+
+HR_TIME_TO_FILL_SQL = "WITH " + _HR_CTE + f"""
+, r AS (SELECT {_num_id('vacancy_id')} AS vacancy_id, state, account_vacancy_close_reason AS reason,
+               {_wall('changed_at')} AS t FROM vlog),
+o AS (SELECT vacancy_id, min(t) AS opened_at FROM r WHERE state = 'OPEN' AND vacancy_id IS NOT NULL
+      AND t IS NOT NULL GROUP BY vacancy_id),
+f AS (SELECT r.vacancy_id, min(r.t) AS filled_at FROM r JOIN o USING (vacancy_id)
+      WHERE r.state = 'CLOSED' AND r.reason = 'Filled' AND r.t >= o.opened_at GROUP BY r.vacancy_id)
+SELECT o.vacancy_id, o.opened_at, f.filled_at, epoch(f.filled_at - o.opened_at) / 86400.0
+FROM o LEFT JOIN f USING (vacancy_id)
+"""

@@ -487,3 +487,64 @@ APPROX_DISTINCT_EXACT_SQL = """
 SELECT project, CAST(date_trunc('month', dt) AS DATE) AS month, CAST(count(DISTINCT nmID) AS DOUBLE)
 FROM wb_order_report GROUP BY project, CAST(date_trunc('month', dt) AS DATE)
 """
+
+
+# ---------------------------------------------------------------- re-read window sizing
+
+
+def fetch_drift(report: DataFrame) -> DataFrame:
+    """How long vendor A order-report rows keep changing after their day.
+
+    Per (project, product, day), the final values are those of the latest
+    fetch; the row settles at the first fetch after the last one that still
+    differed from the final values (or at its first fetch when none did).
+    Per project: product-days seen, how many changed after their first fetch,
+    and the largest and approximate 90th-percentile days from the order day to
+    settling. A window shorter than those days would miss late buyouts."""
+    rows = report.select(
+        "project", "nmID", F.to_date("dt").alias("day"), "fetched_at",
+        F.coalesce(col("ordersCount"), F.lit(0)).alias("o"), F.coalesce(col("buyoutsCount"), F.lit(0)).alias("b"),
+    ).groupBy("project", "nmID", "day", "fetched_at").agg(F.sum("o").alias("o"), F.sum("b").alias("b"))
+    keys = ["project", "nmID", "day"]
+    final = latest_per_key(rows, keys, "fetched_at", ["o", "b"]).select(
+        *keys, col("o").alias("fo"), col("b").alias("fb")
+    )
+    joined = rows.join(final, keys)
+    differs = (col("o") != col("fo")) | (col("b") != col("fb"))
+    per_key = joined.groupBy(*keys).agg(
+        F.max(F.when(differs, col("fetched_at"))).alias("last_change"),
+        F.min("fetched_at").alias("first_fetch"),
+    )
+    settle = joined.join(per_key, keys).where(
+        col("last_change").isNull() | (col("fetched_at") > col("last_change"))
+    ).groupBy(*keys).agg(F.min("fetched_at").alias("settled_at"), F.max(col("last_change").isNotNull()).alias("changed"))
+    days = settle.withColumn("settle_days", F.datediff(F.to_date("settled_at"), col("day")))
+    return days.groupBy("project").agg(
+        F.count(F.lit(1)).alias("product_days"),
+        F.count_if(col("changed")).alias("changed_after_first"),
+        F.max("settle_days").alias("max_settle_days"),
+        F.percentile_approx("settle_days", 0.9, 10_000).alias("p90_settle_days"),
+    )
+
+
+def run_wb_fetch_drift(spark, data_dir: str) -> DataFrame:
+    return fetch_drift(_read(spark, data_dir, "wb_order_report"))
+
+
+# Exact settle days per product-day, for checking the per-project summary.
+WB_SETTLE_DAYS_SQL = """
+WITH r AS (
+  SELECT project, nmID, CAST(dt AS DATE) AS day, fetched_at, sum(coalesce(ordersCount, 0)) AS o,
+         sum(coalesce(buyoutsCount, 0)) AS b
+  FROM wb_order_report GROUP BY project, nmID, CAST(dt AS DATE), fetched_at),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY project, nmID, day
+                      ORDER BY fetched_at DESC, o, b) AS rn FROM r) WHERE rn = 1),
+j AS (SELECT r.*, f.o AS fo, f.b AS fb FROM r JOIN f USING (project, nmID, day)),
+k AS (SELECT project, nmID, day, max(CASE WHEN o <> fo OR b <> fb THEN fetched_at END) AS last_change
+      FROM j GROUP BY project, nmID, day)
+SELECT j.project, date_diff('day', j.day, CAST(min(j.fetched_at) AS DATE)) AS settle_days,
+       max(k.last_change) IS NOT NULL AS changed
+FROM j JOIN k USING (project, nmID, day)
+WHERE k.last_change IS NULL OR j.fetched_at > k.last_change
+GROUP BY j.project, j.nmID, j.day
+"""

@@ -75,3 +75,21 @@ def test_forecast_model_beats_a_flat_forecast_on_held_out_days(spark, sf001):
     ).collect()[0][0]
     assert acc["n_rows"] > 0
     assert acc["model_wape"] < flat
+
+
+def test_fetch_drift_matches_exact_settle_days(spark, odd_dir):
+    got = {r["project"]: r for r in vendor_a.run_wb_fetch_drift(spark, odd_dir).collect()}
+    _, rows = duckdb_rows(odd_dir, vendor_a.WB_SETTLE_DAYS_SQL)
+    groups = defaultdict(list)
+    for project, days, changed in rows:
+        groups[project].append((days, changed))
+    assert set(got) == set(groups)
+    for project, values in groups.items():
+        days = sorted(d for d, _ in values)
+        n = len(days)
+        r = got[project]
+        assert r["product_days"] == n
+        assert r["changed_after_first"] == sum(1 for _, c in values if c)
+        assert r["max_settle_days"] == days[-1]
+        ranks = [i for i, d in enumerate(days, 1) if d == r["p90_settle_days"]]
+        assert ranks and min(abs(i - 0.9 * n) for i in ranks) <= 0.01 * n + 1
