@@ -48,17 +48,25 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     return reduce(lambda a, b: a & b, [left[f"`{k}`"].eqNullSafe(right[f"`{k}`"]) for k in keys])
 
 
-def absent_from(new: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` whose key (null-safe) is not in ``existing``."""
+def absent_from(new: DataFrame, existing: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """Rows of ``new`` whose key is not in ``existing``. Keys compare null-safely
+    unless ``null_safe`` is off, which callers use for keys that are never null:
+    plain equality lets the join reuse a partitioning on the same key columns."""
     ex = existing.select(*[col(k) for k in keys])
+    if not null_safe:
+        return new.join(ex, list(keys), "left_anti")
     return new.join(ex, null_safe_on(new, ex, keys), "left_anti")
 
 
-def insert_if_absent(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_if_absent(
+    existing: DataFrame, batch: DataFrame, keys: Sequence[str], keys_never_null: bool = False
+) -> DataFrame:
     """Rows to add: one per key not yet stored, the lowest candidate winning.
     Stored rows never change. Union the result with ``existing`` for the next
     contents, or append it to the stored table."""
-    return absent_from(lowest_per_key(batch, keys), existing, keys).select(*existing.columns)
+    return absent_from(lowest_per_key(batch, keys), existing, keys, null_safe=not keys_never_null).select(
+        *existing.columns
+    )
 
 
 def upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

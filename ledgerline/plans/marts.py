@@ -71,9 +71,14 @@ def daily_running_revenue(retail_fact: DataFrame) -> DataFrame:
     """Running store revenue over every calendar day from the first to the last
     sales date: ``(date, running)`` where running sums units x price of all rows
     up to and including the date. One row per calendar day, so its size is
-    bounded by the date span, not by the number of sales rows."""
-    daily = retail_fact.where(col("date").isNotNull()).groupBy("date").agg(
-        F.sum(col("units_sold") * col("price")).alias("day_revenue")
+    bounded by the date span, not by the number of sales rows. The daily sums
+    and the running totals are checkpointed: both are tiny and read several
+    times, and the fact behind them is computed once."""
+    daily = (
+        retail_fact.where(col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.sum(col("units_sold") * col("price")).alias("day_revenue"))
+        .checkpoint()
     )
     span = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     calendar = span.where(col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
@@ -81,7 +86,7 @@ def daily_running_revenue(retail_fact: DataFrame) -> DataFrame:
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return calendar.join(daily, "date", "left").select(
         "date", F.sum(F.coalesce(col("day_revenue"), F.lit(0))).over(w).cast("decimal(38,6)").alias("running")
-    )
+    ).checkpoint()
 
 
 def revenue_between(campaigns: DataFrame, running: DataFrame) -> DataFrame:
@@ -95,8 +100,11 @@ def revenue_between(campaigns: DataFrame, running: DataFrame) -> DataFrame:
     c = campaigns.withColumn("__s", F.when(dated, F.greatest(col("start_date"), lo))).withColumn(
         "__e", F.when(dated, F.least(col("end_date"), hi))
     )
-    end_tot = running.select(col("date").alias("__e"), col("running").alias("__end_total"))
-    before_tot = running.select(F.date_add(col("date"), 1).alias("__s"), col("running").alias("__before_total"))
+    # One row per calendar day of the sales span: bounded by the calendar, so broadcast.
+    end_tot = F.broadcast(running.select(col("date").alias("__e"), col("running").alias("__end_total")))
+    before_tot = F.broadcast(
+        running.select(F.date_add(col("date"), 1).alias("__s"), col("running").alias("__before_total"))
+    )
     joined = c.join(end_tot, "__e", "left").join(before_tot, "__s", "left")
     inside = F.coalesce(col("__s") <= col("__e"), F.lit(False))
     revenue = F.when(
@@ -128,16 +136,42 @@ def campaign_effectiveness(
     )
 
 
+class _LazyMarts(dict):
+    """The four marts over a warehouse, each built on first use."""
+
+    def __init__(self, wh: dict[str, DataFrame]):
+        super().__init__()
+        self._builders = {
+            "mart_sales_overview": lambda: sales_overview(wh["fact_retail_sales"], wh["fact_marketplace_sales"]),
+            "mart_sales_by_category_region": lambda: sales_by_category_region(
+                wh["fact_retail_sales"], wh["dim_categories"], wh["dim_regions"]
+            ),
+            "mart_inventory_vs_demand": lambda: inventory_vs_demand(
+                wh["fact_retail_sales"], wh["dim_categories"], wh["dim_regions"]
+            ),
+            "mart_campaign_effectiveness": lambda: campaign_effectiveness(
+                wh["fact_advertising_campaigns"], wh["dim_campaigns"], wh["dim_categories"], wh["fact_retail_sales"]
+            ),
+        }
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = self._builders[name]()
+        self[name] = df
+        return df
+
+    def keys(self):
+        return self._builders.keys()
+
+    def values(self):
+        return [self[k] for k in self._builders]
+
+    def items(self):
+        return [(k, self[k]) for k in self._builders]
+
+
 def all_marts(wh: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    retail = wh["fact_retail_sales"]
-    return {
-        "mart_sales_overview": sales_overview(retail, wh["fact_marketplace_sales"]),
-        "mart_sales_by_category_region": sales_by_category_region(retail, wh["dim_categories"], wh["dim_regions"]),
-        "mart_inventory_vs_demand": inventory_vs_demand(retail, wh["dim_categories"], wh["dim_regions"]),
-        "mart_campaign_effectiveness": campaign_effectiveness(
-            wh["fact_advertising_campaigns"], wh["dim_campaigns"], wh["dim_categories"], retail
-        ),
-    }
+    """The four marts over ``wh``, each built when first read."""
+    return _LazyMarts(wh)
 
 
 # Publishing order within each written mart: rows are sorted inside their

@@ -56,8 +56,9 @@ FACT_KEYS = {
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table; ``limit(0)`` lets the optimizer fold joins against it away."""
     schema = DIMENSION_SCHEMAS.get(name) or FACT_SCHEMAS[name]
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -150,12 +151,14 @@ def retail_fact_candidates(retail: DataFrame, categories: DataFrame, regions: Da
 
 def new_marketplace_sales(market, categories, regions, methods, existing) -> DataFrame:
     cand = marketplace_fact_candidates(market, categories, regions, methods)
-    return insert_if_absent(existing, cand, FACT_KEYS["fact_marketplace_sales"])
+    # transaction_id is never null in the orders table.
+    return insert_if_absent(existing, cand, FACT_KEYS["fact_marketplace_sales"], keys_never_null=True)
 
 
 def new_retail_sales(retail, categories, regions, existing) -> DataFrame:
     cand = retail_fact_candidates(retail, categories, regions)
-    return insert_if_absent(existing, cand, FACT_KEYS["fact_retail_sales"])
+    # date, store_id and product_id are never null in the store sales table.
+    return insert_if_absent(existing, cand, FACT_KEYS["fact_retail_sales"], keys_never_null=True)
 
 
 def advertising_rows(ads: DataFrame) -> DataFrame:
