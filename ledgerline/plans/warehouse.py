@@ -49,6 +49,11 @@ FACT_SCHEMAS: dict[str, T.StructType] = {
 
 WAREHOUSE_TABLES = list(DIMENSION_SCHEMAS) + list(FACT_SCHEMAS)
 
+# Stored facts are laid out by month of their date, so an incremental load
+# reads back only the months its batch touches.
+PARTITION_COLUMN = "load_month"
+PARTITIONED_FACTS = ("fact_retail_sales", "fact_marketplace_sales")
+
 FACT_KEYS = {
     "fact_marketplace_sales": ["transaction_id"],
     "fact_retail_sales": ["date", "store_id", "product_id"],
@@ -242,6 +247,17 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
     def current(name: str) -> DataFrame:
         return store.read(name, DIMENSION_SCHEMAS.get(name) or FACT_SCHEMAS[name])
 
+    def months_of(df: DataFrame, column: str) -> list:
+        # Distinct months of the batch: bounded by the calendar, not by the data.
+        return [r[0] for r in df.select(F.trunc(F.to_date(col(column)), "month")).distinct().collect()]
+
+    def stored_facts(name: str, months: list) -> DataFrame:
+        """The stored fact rows of the given months only (partition pruning)."""
+        if not store.exists(name):
+            return _empty(spark, name)
+        rows = store.read(name).where(col(PARTITION_COLUMN).isin(months)) if months else _empty(spark, name)
+        return rows.select(*FACT_SCHEMAS[name].fieldNames())
+
     steps = [
         ("dim_categories", lambda: new_categories(staging.retail, current("dim_categories"))),
         ("dim_regions", lambda: new_regions(staging.market, staging.retail, current("dim_regions"))),
@@ -256,13 +272,16 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
                 current("dim_categories"),
                 current("dim_regions"),
                 current("dim_payment_methods"),
-                current("fact_marketplace_sales"),
+                stored_facts("fact_marketplace_sales", months_of(staging.market, "date")),
             ),
         ),
         (
             "fact_retail_sales",
             lambda: new_retail_sales(
-                staging.retail, current("dim_categories"), current("dim_regions"), current("fact_retail_sales")
+                staging.retail,
+                current("dim_categories"),
+                current("dim_regions"),
+                stored_facts("fact_retail_sales", months_of(staging.retail, "date")),
             ),
         ),
         (
@@ -272,7 +291,12 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
     ]
     for name, build in steps:
         # A rerun computes an empty increment; appending it keeps the table as is.
-        store.append(name, build())
+        rows = build()
+        if name in PARTITIONED_FACTS:
+            month = F.trunc(F.to_date(col("date")), "month")
+            store.append(name, rows.withColumn(PARTITION_COLUMN, month), partition_by=[PARTITION_COLUMN])
+        else:
+            store.append(name, rows)
     return {name: current(name).count() for name in WAREHOUSE_TABLES}
 
 

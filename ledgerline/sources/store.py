@@ -62,18 +62,26 @@ class TableStore:
         df = self.spark.read.parquet(path)
         return df if schema is None else df.select(*[f.name for f in schema.fields])
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version; the old one stays until then."""
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the table's next version; the old one stays until then.
+        ``partition_by`` lays the version out in folders by those columns, so
+        readers filtering on them scan only the matching folders."""
         taken = [int(c[2:]) for c in self._children(f"{self.root}/{name}") if c.startswith("v=") and c[2:].isdigit()]
         path = f"{self.root}/{name}/v={max(taken, default=0) + 1}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = self.current_path(name)
         if path is None:
-            return self.replace(name, df)
-        df.write.mode("append").parquet(path)
+            return self.replace(name, df, partition_by)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     # -- versions tied to an external sequence (stream micro-batch ids) --

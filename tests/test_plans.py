@@ -58,3 +58,15 @@ def test_dimension_lookups_broadcast_small_dimensions(spark, sf0001):
 def test_key_dedup_uses_partial_window_limit(spark, sf0001):
     plan = _plan(warehouse.warehouse_from(spark, sf0001)["fact_marketplace_sales"])
     assert "WindowGroupLimit" in plan
+
+
+def test_incremental_load_reads_only_touched_months(spark, sf0001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    warehouse.load_warehouse(spark, warehouse.staging_from(spark, sf0001), store)
+    stored = store.read("fact_retail_sales").where(F.col(warehouse.PARTITION_COLUMN).isin([dt.date(2024, 12, 1)]))
+    plan = _plan(stored)
+    assert "PartitionFilters: [isnotnull(load_month" in plan and "2024-12-01" in plan
