@@ -209,7 +209,8 @@ def marts_from(spark, data_dir: str, materialize: bool = False) -> dict[str, Dat
 
 
 def run_mart_sales_overview(spark, data_dir: str) -> DataFrame:
-    return marts_from(spark, data_dir)["mart_sales_overview"]
+    """The overview mart in its published order (date, then channel)."""
+    return marts_from(spark, data_dir)["mart_sales_overview"].orderBy("date", "channel")
 
 
 def run_mart_sales_by_category_region(spark, data_dir: str) -> DataFrame:
@@ -217,7 +218,8 @@ def run_mart_sales_by_category_region(spark, data_dir: str) -> DataFrame:
 
 
 def run_mart_inventory_vs_demand(spark, data_dir: str) -> DataFrame:
-    return marts_from(spark, data_dir)["mart_inventory_vs_demand"]
+    """The inventory mart in its published order (date, store, product)."""
+    return marts_from(spark, data_dir)["mart_inventory_vs_demand"].orderBy("date", "store_id", "product_id")
 
 
 def run_mart_campaign_effectiveness(spark, data_dir: str) -> DataFrame:
