@@ -37,11 +37,6 @@ def guarded_ratio(numerator: Column, denominator: Column, otherwise=None) -> Col
     return F.when(denominator > 0, ratio).otherwise(fallback)
 
 
-def sum_or_zero(c: Column) -> Column:
-    """Sum with nulls skipped and 0 when nothing is summed (the dashboard rule)."""
-    return F.coalesce(F.sum(c), F.lit(0).cast("decimal(1,0)"))
-
-
 def masked_amount(date_c: Column, amount: Column, dtype: str = "decimal(19,2)") -> Column:
     """The amount when the date exists, else 0; a sold row with a null amount stays null."""
     return F.when(date_c.isNotNull(), amount).otherwise(F.lit(0).cast(dtype))
@@ -52,11 +47,6 @@ def day_name(c: Column) -> Column:
     return F.date_format(c, "EEEE")
 
 
-def weekday_order(c: Column) -> Column:
-    """0 for Monday ... 6 for Sunday."""
-    return F.weekday(c)
-
-
 def decimal_id(c: Column) -> Column:
     """The id rule of the recruiting feed: outer spaces removed, the text must read
     as a decimal number ('7', '12.0', '12.7'); the result is its integer part, or

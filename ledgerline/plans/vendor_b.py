@@ -43,6 +43,8 @@ def catalog(pages: DataFrame) -> DataFrame:
 
 
 def _check_stock_fields(pages: DataFrame) -> None:
+    if "items" not in pages.columns:
+        raise ValueError("stock pages lack the items list")
     items = pages.schema["items"].dataType
     names = set(items.elementType.fieldNames()) if isinstance(items, T.ArrayType) else set()
     missing = {"sku", "offer_id", "available_stock_count"} - names
@@ -136,10 +138,19 @@ def run_feed(spark: SparkSession, pages: DataFrame, store: TableStore) -> DataFr
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def _pages(spark, data_dir):
-    from ledgerline.sources.tables import read_table
+def landed_pages(spark, path: str) -> DataFrame:
+    """Read landed pages, check the stock entries carry offer and count fields,
+    then conform to the declared nested schema."""
+    from ledgerline.sources.schemas import OZON_PAGES
+    from ledgerline.sources.tables import conform
+
+    raw = spark.read.parquet(path)
+    _check_stock_fields(raw)
+    return conform(raw, OZON_PAGES)
 
-    return read_table(spark, data_dir, "ozon_pages")
+
+def _pages(spark, data_dir):
+    return landed_pages(spark, f"{data_dir.rstrip('/')}/ozon_pages.parquet")
 
 
 def run_ozon_catalog_normalize(spark, data_dir: str) -> DataFrame:

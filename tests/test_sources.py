@@ -105,3 +105,25 @@ def test_json_array_files_become_rows(spark):
         fh.write('[{"id": 1, "v": "a"}, {"id": 2, "v": null}]')
     back = files.read_json_records(spark, [folder], schema_of("id bigint, v string"), arrays=True)
     assert sorted(map(tuple, back.collect())) == [(1, "a"), (2, None)]
+
+
+def test_stock_pages_without_offer_field_fail_clearly(spark):
+    from ledgerline.plans import vendor_b
+
+    # A made-up stock page whose entries lack the offer id.
+    pages = spark.createDataFrame(
+        [("lumo", "stock_info", 1, dt.datetime(2024, 7, 1), [(5, 3)])],
+        "project string, endpoint string, page_no int, fetched_at timestamp_ntz, "
+        "items array<struct<sku: bigint, available_stock_count: bigint>>",
+    )
+    path = f"{_tmp()}/pages"
+    pages.write.parquet(path)
+    with pytest.raises(ValueError, match="offer_id"):
+        vendor_b.landed_pages(spark, path)
+
+
+def test_valid_sku_rule(spark):
+    from ledgerline.functions.expressions import valid_sku
+
+    df = spark.createDataFrame([("123",), ("007",), ("0",), ("-1",), ("12a",), ("",), (None,)], "s string")
+    assert [r[0] for r in df.select(valid_sku(F.col("s"))).collect()] == [True, True, False, False, False, False, None]
