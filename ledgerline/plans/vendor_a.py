@@ -548,3 +548,49 @@ FROM j JOIN k USING (project, nmID, day)
 WHERE k.last_change IS NULL OR j.fetched_at > k.last_change
 GROUP BY j.project, j.nmID, j.day
 """
+
+
+WINDOW_CANDIDATES = (30, 35, 40, 45, 50, 55, 60)
+
+
+def window_coverage(report: DataFrame, windows=WINDOW_CANDIDATES) -> DataFrame:
+    """Share of final buyouts a re-read window of N days would have captured,
+    per project and N: for each product-day, the buyouts of its latest fetch at
+    most N days after the day, over the buyouts of its latest fetch overall."""
+    rows = report.select(
+        "project", "nmID", F.to_date("dt").alias("day"), "fetched_at",
+        F.coalesce(col("buyoutsCount"), F.lit(0)).alias("b"),
+    ).groupBy("project", "nmID", "day", "fetched_at").agg(F.sum("b").alias("b"))
+    keys = ["project", "nmID", "day"]
+    final = rows.groupBy(*keys).agg(F.max_by("b", "fetched_at").alias("final_b"))
+    lag = F.datediff(F.to_date("fetched_at"), col("day"))
+    # A fixed, small list of candidate windows: each row fans out to at most len(windows) rows.
+    candidates = F.explode(F.array(*[F.lit(int(n)) for n in windows]))
+    per_window = rows.withColumn("window_days", candidates).where(lag <= col("window_days"))
+    captured = per_window.groupBy(*keys, "window_days").agg(F.max_by("b", "fetched_at").alias("captured_b"))
+    grid = final.withColumn("window_days", candidates)
+    joined = grid.join(captured, [*keys, "window_days"], "left")
+    return joined.groupBy("project", "window_days").agg(
+        F.sum("final_b").alias("final_buyouts"),
+        F.sum(F.coalesce(col("captured_b"), F.lit(0))).alias("captured_buyouts"),
+    ).withColumn("coverage", guarded_ratio(col("captured_buyouts"), col("final_buyouts")))
+
+
+def run_wb_window_coverage(spark, data_dir: str) -> DataFrame:
+    return window_coverage(_read(spark, data_dir, "wb_order_report"))
+
+
+WB_WINDOW_COVERAGE_SQL = """
+WITH r AS (SELECT project, nmID, CAST(dt AS DATE) AS day, fetched_at, sum(coalesce(buyoutsCount, 0)) AS b
+           FROM wb_order_report GROUP BY project, nmID, CAST(dt AS DATE), fetched_at),
+f AS (SELECT project, nmID, day, arg_max(b, fetched_at) AS final_b FROM r GROUP BY project, nmID, day),
+w AS (SELECT unnest([30, 35, 40, 45, 50, 55, 60]) AS window_days),
+c AS (SELECT r.project, r.nmID, r.day, w.window_days, arg_max(r.b, r.fetched_at) AS captured_b
+      FROM r JOIN w ON date_diff('day', r.day, CAST(r.fetched_at AS DATE)) <= w.window_days
+      GROUP BY r.project, r.nmID, r.day, w.window_days)
+SELECT f.project, w.window_days, sum(f.final_b), sum(coalesce(c.captured_b, 0)),
+       CASE WHEN sum(f.final_b) > 0 THEN CAST(sum(coalesce(c.captured_b, 0)) AS DOUBLE) / sum(f.final_b) END
+FROM f JOIN w ON true LEFT JOIN c ON f.project = c.project AND f.nmID = c.nmID AND f.day = c.day
+                                 AND w.window_days = c.window_days
+GROUP BY f.project, w.window_days
+"""
