@@ -208,16 +208,19 @@ def _inputs(spark, data_dir):
 
 
 def run_sku_crosswalk(spark, data_dir: str) -> DataFrame:
+    """Global product id and shop-chain SKU pairs."""
     _, bridge, products = _inputs(spark, data_dir)
     return sku_crosswalk(bridge, products)
 
 
 def run_sales_resolve_sku(spark, data_dir: str) -> DataFrame:
+    """Shop-chain sales with global product ids attached by SKU."""
     sales, bridge, products = _inputs(spark, data_dir)
     return resolve_sku(sales, sku_crosswalk(bridge, products))[0]
 
 
 def run_sales_rollup_upsert(spark, data_dir: str) -> DataFrame:
+    """Shop-chain sales rolled up and upserted batch by batch."""
     sales, bridge, products = _inputs(spark, data_dir)
     resolved, _ = resolve_sku(sales, sku_crosswalk(bridge, products))
     empty = spark.createDataFrame([], TARGET_SCHEMA)
@@ -225,6 +228,7 @@ def run_sales_rollup_upsert(spark, data_dir: str) -> DataFrame:
 
 
 def run_sales_unmatched_log(spark, data_dir: str) -> DataFrame:
+    """Shop-chain sales rows without a product or over-long, tagged."""
     sales, bridge, products = _inputs(spark, data_dir)
     resolved, rejected = resolve_sku(sales, sku_crosswalk(bridge, products))
     return unmatched_log(resolved, rejected)
@@ -244,6 +248,7 @@ def run_shop_sales_consolidate(spark, data_dir: str) -> DataFrame:
 
 
 def run_sku_identity_clusters(spark, data_dir: str) -> DataFrame:
+    """Brand products grouped transitively by shared SKUs or global ids."""
     _, bridge, products = _inputs(spark, data_dir)
     return sku_identity_clusters(bridge, products)
 

@@ -356,68 +356,84 @@ def _marts(spark, data_dir):
 
 
 def run_daily_sales_by_channel(spark, data_dir: str) -> DataFrame:
+    """Daily revenue and units per sales channel."""
     return daily_sales_by_channel(_marts(spark, data_dir)["mart_sales_overview"])
 
 
 def run_channel_split(spark, data_dir: str) -> DataFrame:
+    """Revenue, units and revenue share per sales channel, largest first."""
     return channel_split(_marts(spark, data_dir)["mart_sales_overview"])
 
 
 def run_weekday_pattern(spark, data_dir: str) -> DataFrame:
+    """Mean revenue and units per sales row by weekday."""
     return weekday_pattern(_marts(spark, data_dir)["mart_sales_overview"])
 
 
 def run_revenue_by_category(spark, data_dir: str) -> DataFrame:
+    """Store revenue and units per category, largest first."""
     return revenue_by_category(_marts(spark, data_dir)["mart_sales_by_category_region"])
 
 
 def run_revenue_by_region_category(spark, data_dir: str) -> DataFrame:
+    """Store revenue per region and category."""
     return revenue_by_region_category(_marts(spark, data_dir)["mart_sales_by_category_region"])
 
 
 def run_category_region_matrix(spark, data_dir: str) -> DataFrame:
+    """Category by region store revenue matrix for the listed regions."""
     pairs = revenue_by_region_category(_marts(spark, data_dir)["mart_sales_by_category_region"])
     return category_region_matrix(pairs)
 
 
 def run_inventory_demand_daily(spark, data_dir: str) -> DataFrame:
+    """Daily totals of inventory, forecast demand and units sold."""
     return inventory_demand_daily(_marts(spark, data_dir)["mart_inventory_vs_demand"])
 
 
 def run_daily_metrics_long(spark, data_dir: str) -> DataFrame:
+    """Daily inventory, forecast and units totals, one row per date and metric."""
     return daily_metrics_long(inventory_demand_daily(_marts(spark, data_dir)["mart_inventory_vs_demand"]))
 
 
 def run_campaign_summary(spark, data_dir: str) -> DataFrame:
+    """Campaign metrics summed per name for the first ten names."""
     return campaign_summary(_marts(spark, data_dir)["mart_campaign_effectiveness"])
 
 
 def run_campaign_roi_recomputed(spark, data_dir: str) -> DataFrame:
+    """Campaign summary with ROI recomputed from summed revenue and budget."""
     return campaign_roi_recomputed(campaign_summary(_marts(spark, data_dir)["mart_campaign_effectiveness"]))
 
 
 def run_campaign_roi_ranking(spark, data_dir: str) -> DataFrame:
+    """Summarised campaigns ranked by recomputed ROI, highest first, nulls last."""
     mart = _marts(spark, data_dir)["mart_campaign_effectiveness"]
     return campaign_roi_ranking(campaign_roi_recomputed(campaign_summary(mart)))
 
 
 def run_period_preset(spark, data_dir: str) -> DataFrame:
+    """The dashboard period presets resolved on the sales data."""
     return period_presets(_marts(spark, data_dir)["mart_sales_overview"])
 
 
 def run_kpi_sales(spark, data_dir: str) -> DataFrame:
+    """Revenue, units and average price over the mart's whole period."""
     return kpi_sales(_marts(spark, data_dir)["mart_sales_overview"])
 
 
 def run_kpi_stock_on_hand(spark, data_dir: str) -> DataFrame:
+    """Total inventory on the latest mart date."""
     return kpi_stock_on_hand(_marts(spark, data_dir)["mart_inventory_vs_demand"])
 
 
 def run_kpi_coverage_days(spark, data_dir: str) -> DataFrame:
+    """Days of stock cover at the snapshot date."""
     return kpi_coverage_days(_marts(spark, data_dir)["mart_inventory_vs_demand"])
 
 
 def run_kpi_inventory_turnover(spark, data_dir: str) -> DataFrame:
+    """Period units of both channels over store stock on hand."""
     m = _marts(spark, data_dir)
     return kpi_inventory_turnover(kpi_sales(m["mart_sales_overview"]), kpi_stock_on_hand(m["mart_inventory_vs_demand"]))
 
@@ -439,6 +455,7 @@ def run_dashboard_kpis(spark, data_dir: str) -> DataFrame:
 
 
 def run_date_bounds(spark, data_dir: str) -> DataFrame:
+    """First and last day and distinct days of each dated input column."""
     from ledgerline.sources.tables import read_table
 
     cols = [
@@ -452,6 +469,7 @@ def run_date_bounds(spark, data_dir: str) -> DataFrame:
 
 
 def run_forecast_error_by_store(spark, data_dir: str) -> DataFrame:
+    """Absolute error of the given forecast per store and month."""
     from ledgerline.plans.warehouse import warehouse_from
 
     return forecast_error_by_store(warehouse_from(spark, data_dir)["fact_retail_sales"])

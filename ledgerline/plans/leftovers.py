@@ -61,12 +61,14 @@ def load_leftovers(rows: DataFrame, products: DataFrame, store) -> DataFrame:
 
 
 def run_leftovers_validate(spark, data_dir: str) -> DataFrame:
+    """Stock rows breaking the leftovers table's rules, one row per rule."""
     from ledgerline.sources.tables import read_table
 
     return rule_violations(read_table(spark, data_dir, "stock_leftovers"), read_table(spark, data_dir, "brand_products"))
 
 
 def run_leftovers_load(spark, data_dir: str) -> DataFrame:
+    """Load valid stock rows and quarantine the rest with their rules."""
     from ledgerline.session import fresh_location
     from ledgerline.sources.store import TableStore
     from ledgerline.sources.tables import read_table

@@ -214,6 +214,7 @@ def run_mart_sales_overview(spark, data_dir: str) -> DataFrame:
 
 
 def run_mart_sales_by_category_region(spark, data_dir: str) -> DataFrame:
+    """Store sales mart with category and region names."""
     return marts_from(spark, data_dir)["mart_sales_by_category_region"]
 
 
@@ -223,6 +224,7 @@ def run_mart_inventory_vs_demand(spark, data_dir: str) -> DataFrame:
 
 
 def run_mart_campaign_effectiveness(spark, data_dir: str) -> DataFrame:
+    """Campaign mart ordered by ROI, highest first, nulls first."""
     return marts_from(spark, data_dir)["mart_campaign_effectiveness"].orderBy(
         col("roi").desc_nulls_first(), col("campaign_id")
     )

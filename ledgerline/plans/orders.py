@@ -30,6 +30,7 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 
 def run_approx_order_value_quantiles(spark, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of transaction revenue per payment method."""
     from ledgerline.sources.tables import read_table
 
     return order_value_quantiles(read_table(spark, data_dir, "market_orders"))

@@ -225,19 +225,23 @@ def _feed(spark, data_dir):
 
 
 def run_hr_vacancies(spark, data_dir: str) -> DataFrame:
+    """Vacancies from landed records, one row per record."""
     return vacancies(_feed(spark, data_dir))
 
 
 def run_hr_applicants(spark, data_dir: str) -> DataFrame:
+    """Applicants from landed records with a full name."""
     return applicants(_feed(spark, data_dir))
 
 
 def run_hr_vacancy_logs(spark, data_dir: str) -> DataFrame:
+    """Vacancy state changes for vacancies present in the feed."""
     feed = _feed(spark, data_dir)
     return vacancy_logs(feed, vacancies(feed))
 
 
 def run_hr_applicant_logs(spark, data_dir: str) -> DataFrame:
+    """Applicant status changes for applicants present in the feed."""
     feed = _feed(spark, data_dir)
     return applicant_logs(feed, applicants(feed))
 
@@ -259,11 +263,13 @@ def run_hr_daily_sync(spark, data_dir: str) -> DataFrame:
 
 
 def run_hr_vacancy_state_durations(spark, data_dir: str) -> DataFrame:
+    """Time each vacancy spent in each state."""
     feed = _feed(spark, data_dir)
     return state_durations(vacancy_logs(feed, vacancies(feed)))
 
 
 def run_hr_applicant_funnel(spark, data_dir: str) -> DataFrame:
+    """Distinct applicants reaching each status on each vacancy."""
     feed = _feed(spark, data_dir)
     return applicant_funnel(applicant_logs(feed, applicants(feed)))
 
@@ -399,6 +405,7 @@ def time_to_fill(logs: DataFrame) -> DataFrame:
 
 
 def run_hr_time_to_fill(spark, data_dir: str) -> DataFrame:
+    """Days from first opening to being filled, per vacancy."""
     feed = _feed(spark, data_dir)
     return time_to_fill(vacancy_logs(feed, vacancies(feed)))
 

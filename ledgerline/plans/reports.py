@@ -159,6 +159,7 @@ def _published(spark, data_dir, names):
 
 
 def run_report_date_column(spark, data_dir: str) -> DataFrame:
+    """The date column the report builder uses for each mart."""
     from ledgerline.plans.marts import MART_NAMES
 
     store = _published(spark, data_dir, MART_NAMES)
@@ -166,11 +167,13 @@ def run_report_date_column(spark, data_dir: str) -> DataFrame:
 
 
 def run_report_filter_options(spark, data_dir: str) -> DataFrame:
+    """Each text dimension of the category-region mart with ranked values."""
     store = _published(spark, data_dir, ["mart_sales_by_category_region"])
     return filter_options(store.read("mart_sales_by_category_region"))
 
 
 def run_report_aggregate(spark, data_dir: str) -> DataFrame:
+    """Mean inventory gap per region, as the report builder computes it."""
     from ledgerline.plans.marts import marts_from
 
     mart = marts_from(spark, data_dir)["mart_inventory_vs_demand"]

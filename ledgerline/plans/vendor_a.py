@@ -281,22 +281,27 @@ def _enriched(spark, data_dir):
 
 
 def run_wb_orders_normalize(spark, data_dir: str) -> DataFrame:
+    """Current vendor A order report, latest fetch per product and day."""
     return normalize_orders(_read(spark, data_dir, "wb_order_report"))
 
 
 def run_wb_sales_normalize(spark, data_dir: str) -> DataFrame:
+    """Current vendor A sale records, latest fetch per record."""
     return normalize_sales(_read(spark, data_dir, "wb_sale_rows"))
 
 
 def run_wb_catalog_normalize(spark, data_dir: str) -> DataFrame:
+    """Vendor A catalog as product id, SKU, name and project."""
     return normalize_catalog(_read(spark, data_dir, "wb_catalog"))
 
 
 def run_wb_orders_enrich(spark, data_dir: str) -> DataFrame:
+    """Current vendor A orders with catalog SKU and name attached."""
     return _enriched(spark, data_dir)
 
 
 def run_wb_sales_daily(spark, data_dir: str) -> DataFrame:
+    """Vendor A daily sales per sale date, SKU, name and project."""
     cat = normalize_catalog(_read(spark, data_dir, "wb_catalog"))
     return sales_daily(normalize_sales(_read(spark, data_dir, "wb_sale_rows")), cat)[0].select(
         "sale_date", "product_sku", "product_name", "project_name", "sales_amount", "sales_revenue", "channel_shortname"
@@ -304,12 +309,14 @@ def run_wb_sales_daily(spark, data_dir: str) -> DataFrame:
 
 
 def run_wb_orders_load(spark, data_dir: str) -> DataFrame:
+    """Gate and upsert matched vendor A orders."""
     matched = _enriched(spark, data_dir).where(col("matched")).drop("matched")
     target = spark.createDataFrame([], ORDERS_TARGET)
     return gate_and_upsert(matched, ORDER_GATE_KEY, target)[0]
 
 
 def run_wb_sales_load(spark, data_dir: str) -> DataFrame:
+    """Gate and upsert vendor A daily sales."""
     cat = normalize_catalog(_read(spark, data_dir, "wb_catalog"))
     daily, _ = sales_daily(normalize_sales(_read(spark, data_dir, "wb_sale_rows")), cat)
     target = spark.createDataFrame([], SALES_TARGET)
@@ -317,10 +324,12 @@ def run_wb_sales_load(spark, data_dir: str) -> DataFrame:
 
 
 def run_wb_orders_report(spark, data_dir: str) -> DataFrame:
+    """Six-column order report per project from matched orders."""
     return orders_report(_enriched(spark, data_dir).where(col("matched")))
 
 
 def run_wb_unknown_skus(spark, data_dir: str) -> DataFrame:
+    """Loaded vendor A orders whose SKU is not a master SKU."""
     matched = _enriched(spark, data_dir).where(col("matched")).drop("matched")
     passing, _, _ = gate(matched, ORDER_GATE_KEY)
     return unknown_skus(passing, _read(spark, data_dir, "sku_bridge"))[0]
@@ -337,14 +346,17 @@ def run_wb_daily_feed(spark, data_dir: str) -> DataFrame:
 
 
 def run_wb_buyout_rate(spark, data_dir: str) -> DataFrame:
+    """Weekly buyout rate per vendor A project."""
     return buyout_rate(normalize_orders(_read(spark, data_dir, "wb_order_report")))
 
 
 def run_lookback_window(spark, data_dir: str) -> DataFrame:
+    """Vendor A report rows inside the daily re-read window."""
     return lookback(_read(spark, data_dir, "wb_order_report"))
 
 
 def run_approx_distinct_skus_by_project(spark, data_dir: str) -> DataFrame:
+    """Estimated distinct vendor A products with orders per project and month."""
     return approx_distinct_products(_read(spark, data_dir, "wb_order_report"))
 
 
@@ -366,6 +378,7 @@ def unmatched_sku_backlog(enriched: DataFrame, bridge: DataFrame, shop_sales: Da
 
 
 def run_unmatched_sku_backlog(spark, data_dir: str) -> DataFrame:
+    """SKUs seen in orders or shop sales but unknown to the SKU master."""
     return unmatched_sku_backlog(
         _enriched(spark, data_dir), _read(spark, data_dir, "sku_bridge"), _read(spark, data_dir, "shop_sales_batch")
     )
@@ -528,6 +541,7 @@ def fetch_drift(report: DataFrame) -> DataFrame:
 
 
 def run_wb_fetch_drift(spark, data_dir: str) -> DataFrame:
+    """How long vendor A report rows keep changing after their day."""
     return fetch_drift(_read(spark, data_dir, "wb_order_report"))
 
 
@@ -577,6 +591,7 @@ def window_coverage(report: DataFrame, windows=WINDOW_CANDIDATES) -> DataFrame:
 
 
 def run_wb_window_coverage(spark, data_dir: str) -> DataFrame:
+    """Share of final vendor A buyouts captured by re-read windows of 30-60 days."""
     return window_coverage(_read(spark, data_dir, "wb_order_report"))
 
 

@@ -154,18 +154,22 @@ def _pages(spark, data_dir):
 
 
 def run_ozon_catalog_normalize(spark, data_dir: str) -> DataFrame:
+    """Vendor B catalog from the latest product pages."""
     return catalog(_pages(spark, data_dir))
 
 
 def run_ozon_postings_union(spark, data_dir: str) -> DataFrame:
+    """Vendor B posting reports of both schemes in the lookback window."""
     return postings(_pages(spark, data_dir))
 
 
 def run_ozon_stock_totals(spark, data_dir: str) -> DataFrame:
+    """Vendor B stock per offer from the latest stock pages."""
     return stock_totals(_pages(spark, data_dir))
 
 
 def run_ozon_feed(spark, data_dir: str) -> DataFrame:
+    """Vendor B job: catalog, postings and stock tables, counted per project."""
     from ledgerline.session import fresh_location
 
     store = TableStore(spark, fresh_location(spark, "ozon-feed"))
@@ -175,6 +179,7 @@ def run_ozon_feed(spark, data_dir: str) -> DataFrame:
 
 
 def run_ozon_stock_cover(spark, data_dir: str) -> DataFrame:
+    """Days of vendor B stock cover per offer."""
     pages = _pages(spark, data_dir)
     return stock_cover(stock_totals(pages), postings(pages))
 
@@ -204,6 +209,7 @@ def marketplace_daily_by_channel(overview: DataFrame, wb_orders: DataFrame, page
 
 
 def run_marketplace_daily_by_channel(spark, data_dir: str) -> DataFrame:
+    """Daily units and revenue per marketplace channel and vendor feed."""
     from ledgerline.plans.marts import marts_from
     from ledgerline.plans.vendor_a import normalize_orders
     from ledgerline.sources.tables import read_table

@@ -336,26 +336,32 @@ def run_dim_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dim_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment-method dimension loaded into an empty dimension."""
     return warehouse_from(spark, data_dir)["dim_payment_methods"]
 
 
 def run_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension from marketplace orders loaded into an empty dimension."""
     return warehouse_from(spark, data_dir)["dim_products"]
 
 
 def run_dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store dimension with one region per store loaded into an empty dimension."""
     return warehouse_from(spark, data_dir)["dim_stores"]
 
 
 def run_dim_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign dimension loaded into an empty dimension."""
     return warehouse_from(spark, data_dir)["dim_campaigns"]
 
 
 def run_fact_marketplace_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketplace sales fact with dimension ids, one row per transaction."""
     return warehouse_from(spark, data_dir)["fact_marketplace_sales"]
 
 
 def run_fact_retail_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sales fact with dimension ids, one row per date, store and product."""
     return warehouse_from(spark, data_dir)["fact_retail_sales"]
 
 
@@ -412,6 +418,7 @@ def load_audit(staging: Staging, wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_load_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, unmatched, repeated and kept per fact of one load."""
     staging = staging_from(spark, data_dir)
     return load_audit(staging, warehouse_in_memory(spark, staging))
 

@@ -200,6 +200,7 @@ def run_retail_sales_stream_load(spark, data_dir: str) -> DataFrame:
 
 
 def run_market_orders_stream_dedup(spark, data_dir: str) -> DataFrame:
+    """Stream marketplace orders into one row per transaction."""
     from ledgerline.streaming.keyed_merge import table_glob
 
     store, progress = _place(spark, "orders-dedup-stream")
@@ -208,6 +209,7 @@ def run_market_orders_stream_dedup(spark, data_dir: str) -> DataFrame:
 
 
 def run_marketplace_revenue_stream_daily(spark, data_dir: str) -> DataFrame:
+    """Stream daily marketplace transactions, units and revenue."""
     from ledgerline.streaming.keyed_merge import table_glob
 
     store, progress = _place(spark, "orders-daily-stream")
@@ -216,6 +218,7 @@ def run_marketplace_revenue_stream_daily(spark, data_dir: str) -> DataFrame:
 
 
 def run_wb_report_stream_upsert(spark, data_dir: str) -> DataFrame:
+    """Stream vendor A report fetches into the current order table."""
     from ledgerline.streaming.keyed_merge import table_glob
 
     store, progress = _place(spark, "wb-report-stream")
@@ -224,6 +227,7 @@ def run_wb_report_stream_upsert(spark, data_dir: str) -> DataFrame:
 
 
 def run_hr_logs_stream(spark, data_dir: str) -> DataFrame:
+    """Stream applicant logs into their table, latest fetch winning."""
     from ledgerline.streaming.keyed_merge import table_glob
 
     store, progress = _place(spark, "hr-logs-stream")

@@ -127,3 +127,14 @@ def test_valid_sku_rule(spark):
 
     df = spark.createDataFrame([("123",), ("007",), ("0",), ("-1",), ("12a",), ("",), (None,)], "s string")
     assert [r[0] for r in df.select(valid_sku(F.col("s"))).collect()] == [True, True, False, False, False, False, None]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from ledgerline import cli
+
+    assert "warehouse_load" in cli.jobs() and "hr_logs_stream" in cli.jobs()
+    assert cli.main(["--list"]) == 0
+    assert "kpi_sales" in capsys.readouterr().out
+    out = f"{_tmp()}/kpi"
+    assert cli.main(["kpi_sales", "--data", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["revenue", "units", "avg_price"]
