@@ -18,7 +18,7 @@ from ledgerline.plans.vendor_a import ORDER_COLUMNS
 from ledgerline.plans.warehouse import FACT_SCHEMAS, FACT_KEYS, retail_fact_candidates
 from ledgerline.sources.schemas import HR_APPLICANT_LOG_RECORD, HR_FEED, MARKET_ORDERS, RETAIL_DAILY, WB_ORDER_REPORT
 from ledgerline.sources.store import TableStore
-from ledgerline.streaming.keyed_merge import KeyedSink, landed_stream, run_to_completion
+from ledgerline.streaming.keyed_merge import BucketedSink, landed_stream, run_to_completion
 
 ORDER_KEY = ["transaction_id"]
 WB_KEY = ["project_name", "product_id", "order_date"]
@@ -48,14 +48,14 @@ def _lowest_merge(keys):
 
 
 def retail_sales_stream(
-    spark: SparkSession, source: str, categories: DataFrame, regions: DataFrame, store: TableStore, checkpoint: str
+    spark: SparkSession, source: str, categories: DataFrame, regions: DataFrame, root: str, checkpoint: str
 ) -> DataFrame:
     """Stream store sales rows into the fact: rows whose category and region
     match the dimensions enter, and per (date, store, product) the lowest
     candidate is kept whatever the arrival order."""
-    sink = KeyedSink(
-        store, "fact_retail_sales", FACT_SCHEMAS["fact_retail_sales"],
-        _lowest_merge(FACT_KEYS["fact_retail_sales"]),
+    keys = FACT_KEYS["fact_retail_sales"]
+    sink = BucketedSink(
+        spark, f"{root}/fact_retail_sales", keys, FACT_SCHEMAS["fact_retail_sales"], _lowest_merge(keys),
         prepare=lambda b: retail_fact_candidates(b, categories, regions),
     )
     run_to_completion(landed_stream(spark, source, RETAIL_DAILY), sink.apply, checkpoint)
@@ -65,9 +65,9 @@ def retail_sales_stream(
 # ---------------------------------------------------------------- marketplace orders
 
 
-def order_dedup_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def order_dedup_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
     """One row per transaction id: the lowest of its rows by the other columns."""
-    sink = KeyedSink(store, "market_orders_dedup", MARKET_ORDERS, _lowest_merge(ORDER_KEY))
+    sink = BucketedSink(spark, f"{root}/market_orders_dedup", ORDER_KEY, MARKET_ORDERS, _lowest_merge(ORDER_KEY))
     run_to_completion(landed_stream(spark, source, MARKET_ORDERS), sink.apply, checkpoint)
     return sink.current()
 
@@ -80,42 +80,51 @@ def _daily(rows: DataFrame) -> DataFrame:
     )
 
 
-def revenue_daily_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def revenue_daily_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
     """Daily transactions, units and revenue over the deduplicated order stream.
 
     Per micro-batch only the touched transactions are re-read: the daily table
     gains the totals of their new winning rows and loses those of their old
     ones, so a late row that changes a transaction's winner moves it between
-    days exactly. Work per batch grows with the batch, not with the history."""
-    dedup = KeyedSink(store, "market_orders_dedup", MARKET_ORDERS, _lowest_merge(ORDER_KEY))
-    daily = KeyedSink(store, "market_revenue_daily", DAILY_SCHEMA, merge=None)
+    days exactly. The daily table (one row per day) is kept as versions
+    numbered by batch; the dedup buckets are swapped in only after the day
+    totals of the batch are written, so a replayed batch recomputes its delta
+    from the same state."""
+    dedup = BucketedSink(spark, f"{root}/market_orders_dedup", ORDER_KEY, MARKET_ORDERS, _lowest_merge(ORDER_KEY))
+    store = TableStore(spark, f"{root}/daily")
+    name = "market_revenue_daily"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        before = dedup.before(batch_id)
-        touched = batch.select("transaction_id").distinct()
-        nxt = lowest_per_key(before.unionByName(batch.select(*MARKET_ORDERS.fieldNames())), ORDER_KEY)
-        store.write_version(dedup.name, batch_id + 1, nxt)
-        after = store.read_as_of(dedup.name, batch_id + 1, MARKET_ORDERS)
-        old = _daily(before.join(touched, ORDER_KEY, "left_semi"))
-        new = _daily(after.join(touched, ORDER_KEY, "left_semi"))
-        delta = new.join(old.select("day", *[col(c).alias(f"old_{c}") for c in ("n", "u", "r")]), "day", "full")
-        delta = delta.select(
-            "day",
-            (F.coalesce(col("n"), F.lit(0)) - F.coalesce(col("old_n"), F.lit(0))).alias("dn"),
-            (F.coalesce(col("u"), F.lit(0)) - F.coalesce(col("old_u"), F.lit(0))).alias("du"),
-            (F.coalesce(col("r"), F.lit(0)) - F.coalesce(col("old_r"), F.lit(0))).alias("dr"),
-        )
-        current = daily.before(batch_id)
-        updated = current.join(delta, "day", "full").select(
-            "day",
-            (F.coalesce(col("n_transactions"), F.lit(0)) + F.coalesce(col("dn"), F.lit(0))).cast("bigint").alias("n_transactions"),
-            (F.coalesce(col("units_sold"), F.lit(0)) + F.coalesce(col("du"), F.lit(0))).cast("bigint").alias("units_sold"),
-            (F.coalesce(col("total_revenue"), F.lit(0)) + F.coalesce(col("dr"), F.lit(0))).cast("decimal(38,2)").alias("total_revenue"),
-        ).where(col("n_transactions") > 0)
-        store.write_version(daily.name, batch_id + 1, updated)
+        rows = dedup.rows_of(batch)
+        staged = dedup.stage(batch, batch_id)
+        if batch_id + 1 not in store.versions(name):
+            before, _ = dedup.touched_before(rows)
+            after = spark.read.parquet(staged).select(*MARKET_ORDERS.fieldNames())
+            touched = rows.select("transaction_id").distinct()
+            old = _daily(before.join(touched, ORDER_KEY, "left_semi"))
+            new = _daily(after.join(touched, ORDER_KEY, "left_semi"))
+            delta = new.join(old.select("day", *[col(c).alias(f"old_{c}") for c in ("n", "u", "r")]), "day", "full")
+            delta = delta.select(
+                "day",
+                (F.coalesce(col("n"), F.lit(0)) - F.coalesce(col("old_n"), F.lit(0))).alias("dn"),
+                (F.coalesce(col("u"), F.lit(0)) - F.coalesce(col("old_u"), F.lit(0))).alias("du"),
+                (F.coalesce(col("r"), F.lit(0)) - F.coalesce(col("old_r"), F.lit(0))).alias("dr"),
+            )
+            current = store.read_as_of(name, batch_id, DAILY_SCHEMA)
+            updated = current.join(delta, "day", "full").select(
+                "day",
+                (F.coalesce(col("n_transactions"), F.lit(0)) + F.coalesce(col("dn"), F.lit(0)))
+                .cast("bigint").alias("n_transactions"),
+                (F.coalesce(col("units_sold"), F.lit(0)) + F.coalesce(col("du"), F.lit(0)))
+                .cast("bigint").alias("units_sold"),
+                (F.coalesce(col("total_revenue"), F.lit(0)) + F.coalesce(col("dr"), F.lit(0)))
+                .cast("decimal(38,2)").alias("total_revenue"),
+            ).where(col("n_transactions") > 0)
+            store.write_version(name, batch_id + 1, updated)
+        dedup.swap(batch_id)
 
     run_to_completion(landed_stream(spark, source, MARKET_ORDERS), on_batch, checkpoint)
-    return daily.current()
+    return store.read(name, DAILY_SCHEMA)
 
 
 # ---------------------------------------------------------------- vendor A reports
@@ -135,14 +144,14 @@ def wb_report_rows(report: DataFrame) -> DataFrame:
     )
 
 
-def wb_report_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def wb_report_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
     """Per (project, product, day) the values of the latest fetch; an older fetch
     arriving late changes nothing."""
 
     def merge(current, batch):
         return latest_per_key(current.unionByName(batch), WB_KEY, "fetched_at", ORDER_COLUMNS)
 
-    sink = KeyedSink(store, "wb_orders_current", WB_SINK_SCHEMA, merge, prepare=wb_report_rows)
+    sink = BucketedSink(spark, f"{root}/wb_orders_current", WB_KEY, WB_SINK_SCHEMA, merge, prepare=wb_report_rows)
     run_to_completion(landed_stream(spark, source, WB_ORDER_REPORT), sink.apply, checkpoint)
     return sink.current().select(*ORDER_COLUMNS)
 
@@ -165,14 +174,14 @@ def applicant_log_rows(feed: DataFrame) -> DataFrame:
     return rows.where(col("vacancy_id").isNotNull() & col("applicant_id").isNotNull() & col("changed_at").isNotNull())
 
 
-def hr_logs_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def hr_logs_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
     """Applicant logs keyed by (vacancy, applicant, time), latest fetch winning,
     ties to the lowest type then status."""
 
     def merge(current, batch):
         return latest_per_key(current.unionByName(batch), HR_LOG_KEY, "fetched_at", ["type", "status"])
 
-    sink = KeyedSink(store, "applicant_logs", HR_LOG_SCHEMA, merge, prepare=applicant_log_rows)
+    sink = BucketedSink(spark, f"{root}/applicant_logs", HR_LOG_KEY, HR_LOG_SCHEMA, merge, prepare=applicant_log_rows)
     run_to_completion(landed_stream(spark, source, HR_FEED), sink.apply, checkpoint)
     return sink.current().drop("fetched_at")
 
@@ -184,7 +193,7 @@ def _place(spark, name):
     from ledgerline.session import fresh_location
 
     root = fresh_location(spark, name)
-    return TableStore(spark, f"{root}/tables"), f"{root}/progress"
+    return f"{root}/tables", f"{root}/progress"
 
 
 def run_retail_sales_stream_load(spark, data_dir: str) -> DataFrame:
