@@ -122,6 +122,7 @@ def revenue_daily_stream(spark: SparkSession, source: str, root: str, checkpoint
             ).where(col("n_transactions") > 0)
             store.write_version(name, batch_id + 1, updated)
         dedup.swap(batch_id)
+        dedup.release(batch_id)
 
     run_to_completion(landed_stream(spark, source, MARKET_ORDERS), on_batch, checkpoint)
     return store.read(name, DAILY_SCHEMA)

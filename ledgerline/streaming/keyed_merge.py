@@ -61,6 +61,7 @@ class BucketedSink:
         self.prepare = prepare
         self.n_buckets = n_buckets
         self._store = TableStore(spark, self.root)
+        self._staged_here: set[str] = set()
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.keys]), F.lit(self.n_buckets)).cast("int")
@@ -96,6 +97,7 @@ class BucketedSink:
             before, _ = self.touched_before(rows)
             merged = self.merge(before, rows).withColumn(BUCKET_COLUMN, self._bucket())
             merged.write.mode("overwrite").parquet(path)
+            self._staged_here.add(path)
         return path
 
     def swap(self, batch_id: int) -> None:
@@ -108,9 +110,20 @@ class BucketedSink:
             .parquet(self.table)
         )
 
+    def release(self, batch_id: int) -> None:
+        """Remove the batch's stage once swapped, if this process staged it. A
+        replay after that recomputes the same merge from the swapped buckets,
+        since merging a batch twice gives the same rows."""
+        path = self.stage_path(batch_id)
+        if path in self._staged_here:
+            p, fs = self._store._fs_path(path)
+            fs.delete(p, True)
+            self._staged_here.discard(path)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.stage(batch, batch_id)
         self.swap(batch_id)
+        self.release(batch_id)
 
 
 def run_to_completion(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
