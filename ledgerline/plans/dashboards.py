@@ -655,3 +655,27 @@ SELECT revenue, units, CASE WHEN units > 0 THEN CAST(revenue AS DOUBLE) / CAST(u
             THEN CAST(units AS DOUBLE) / CAST((SELECT inv FROM stock) AS DOUBLE) END
 FROM s
 """)
+
+
+def stockout_days(mart: DataFrame) -> DataFrame:
+    """Days a store ran out of a product while demand was forecast: per store
+    and product, the number of mart days with no positive stock (inventory 0 or
+    below) and a positive forecast, with the first and last such day."""
+    out = mart.where((col("inventory_level") <= 0) & (col("demand_forecast") > 0))
+    return out.groupBy("store_id", "product_id").agg(
+        F.count_distinct("date").alias("stockout_days"),
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.sum("demand_forecast").cast("decimal(38,4)").alias("unmet_forecast"),
+    )
+
+
+def run_store_stockout_days(spark, data_dir: str) -> DataFrame:
+    """Stock-out days per store and product with forecast demand left unmet."""
+    return stockout_days(_marts(spark, data_dir)["mart_inventory_vs_demand"])
+
+
+STORE_STOCKOUT_DAYS_SQL = _m("""
+SELECT store_id, product_id, count(DISTINCT date), min(date), max(date), CAST(sum(demand_forecast) AS DECIMAL(38,4))
+FROM mart_inventory_vs_demand WHERE inventory_level <= 0 AND demand_forecast > 0 GROUP BY store_id, product_id
+""")
