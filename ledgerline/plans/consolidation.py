@@ -39,6 +39,7 @@ LOG_COLUMNS = [
     "tag", "reason", "batch_id", "date", "ga_sku", "shop_name", "consultant_name", "country",
     "revenue_in_purchase_price", "revenue_in_shop_price", "amount",
 ]
+AUDIT_SCHEMA = "batch_id bigint, rows_in bigint, rows_matched bigint, rows_logged bigint, target_rows bigint"
 TARGET_SCHEMA = (
     "product_id bigint, date date, shop_name string, consultant_name string, country string, "
     "revenue_in_purchase_price decimal(29,2), revenue_in_shop_price decimal(29,2), amount decimal(28,4)"
@@ -154,6 +155,8 @@ class ShopSalesJob:
     def run(self, sales: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
         last = self.last_applied()
         pending = sales if last is None else sales.where(col("batch_id") > last)
+        if pending.isEmpty():
+            return self.store.read("shop_sales_audit", _schema(AUDIT_SCHEMA))
         target = self.store.read("shop_sales", _schema(TARGET_SCHEMA))
         resolved, rejected = resolve_sku(pending, sku_crosswalk(bridge, products))
         resolved = resolved.checkpoint()
@@ -171,10 +174,7 @@ class ShopSalesJob:
         return self.store.read("shop_sales_audit")
 
 
-def _schema(ddl: str):
-    from pyspark.sql import types as T
-
-    return schema_of(ddl)
+_schema = schema_of
 
 
 # ---------------------------------------------------------------- identity clusters
