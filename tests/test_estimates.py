@@ -75,6 +75,8 @@ def test_forecast_model_beats_a_flat_forecast_on_held_out_days(spark, sf001):
     ).collect()[0][0]
     assert acc["n_rows"] > 0
     assert acc["model_wape"] < flat
+    # The learned correction must also beat the forecast it replaces.
+    assert acc["model_wape"] < acc["given_wape"]
 
 
 def test_fetch_drift_matches_exact_settle_days(spark, odd_dir):
