@@ -129,9 +129,13 @@ def surrogate_keys(existing: DataFrame, names: DataFrame, name_column: str, id_c
     """New dimension members with integer ids above the stored maximum, in
     ascending code-point order of the name. Stored ids never change.
     ``names`` must already exclude members that are stored."""
+    fresh = names.select(col(name_column)).distinct()
+    if fresh.isEmpty():
+        # Nothing new (a rerun): skip the numbering jobs.
+        return existing.select(col(id_column), col(name_column)).limit(0)
     current_max = existing.agg(F.coalesce(F.max(col(id_column)), F.lit(0))).scalar()
-    numbered = number_in_order(names.select(col(name_column)).distinct(), [name_column], id_column, current_max)
-    return numbered.select(col(id_column), col(name_column))
+    numbered = number_in_order(fresh, [name_column], id_column, current_max)
+    return numbered.select(col(id_column).cast("int").alias(id_column), col(name_column))
 
 
 def reject_log(rows: DataFrame, tag: str, reason: Column | str) -> DataFrame:
