@@ -95,3 +95,18 @@ def test_fetch_drift_matches_exact_settle_days(spark, odd_dir):
         assert r["max_settle_days"] == days[-1]
         ranks = [i for i, d in enumerate(days, 1) if d == r["p90_settle_days"]]
         assert ranks and min(abs(i - 0.9 * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_forecast_accuracy_by_category_covers_every_held_out_row(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    by_cat = forecasting.run_forecast_vs_given_by_category(spark, sf0001).collect()
+    assert by_cat
+    assert all(r["model_wape"] is None or r["model_wape"] >= 0 for r in by_cat)
+    total = sum(r["n_rows"] for r in by_cat)
+    from ledgerline.plans.warehouse import warehouse_from
+
+    fact = warehouse_from(spark, sf0001)["fact_retail_sales"]
+    last = fact.agg(F.max("date")).collect()[0][0]
+    held_out = fact.where((F.col("date") > F.date_sub(F.lit(last), 60)) & F.col("units_sold").isNotNull()).count()
+    assert total == held_out
