@@ -23,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,6 +33,8 @@ from ledgerline.operators.graph import connected_components
 
 #: Texts are compared within bands of sizes, each reaching to this many times the size.
 BAND = 1.5
+#: Bits of the map of texts that are looked at again (4 MB).
+MARKS = 1 << 25
 #: Fragments in which overlaps are counted, as a power of two.
 FRAGMENT_BITS = 4
 
@@ -105,12 +108,30 @@ def text_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def segments(docs: DataFrame, width: int) -> DataFrame:
-    """Per text and fragment its n-grams there: ``set_id, n, fragment, grams``."""
+def _mark(doc_id: str) -> Column:
+    return F.xxhash64(doc_id).bitwiseAND(MARKS - 1)
+
+
+def marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the hashes of ``ids(id)``, of the same size for any number of them.
+
+    It lets most other rows be skipped early; a row that passes by chance does no harm."""
+    places = ids.select(_mark("id").alias("place"))
+    words = places.groupBy(F.shiftright("place", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits"))
+    found = words.toPandas()
+    bitmap = np.zeros(MARKS >> 5, np.int64)
+    bitmap[found["at"]] = found["bits"]
+    return bitmap.astype(np.uint32)
+
+
+def segments(docs: DataFrame, width: int, marks: Broadcast) -> DataFrame:
+    """Per marked text and fragment its n-grams there: ``set_id, n, fragment, grams``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in _texts(batch):
+            place = batch["place"].to_numpy()
+            wanted = (marks.value[place >> 5] >> (place & 31)) & 1 > 0
+            for text in _texts(batch.filter(pa.array(wanted))):
                 grams = shingles(text, width)
                 edge = np.searchsorted(grams >> np.uint64(64 - FRAGMENT_BITS), np.arange((1 << FRAGMENT_BITS) + 1, dtype=np.uint64))
                 parts = [k for k in range(1 << FRAGMENT_BITS) if edge[k] < edge[k + 1]]
@@ -124,7 +145,9 @@ def segments(docs: DataFrame, width: int) -> DataFrame:
                     ["set_id", "n", "fragment", "grams"],
                 )
 
-    return docs.select("text").mapInArrow(cut, "set_id long, n long, fragment int, grams array<long>")
+    return docs.select(_mark("doc_id").alias("place"), "text").mapInArrow(
+        cut, "set_id long, n long, fragment int, grams array<long>"
+    )
 
 
 def _may_link(percent: int, a: str, b: str):
@@ -149,11 +172,10 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     shared = signed.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
     close = signed.join(shared, "signature", "left_semi").select("set_id").distinct()
     one_each = sets.join(close, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    chosen = one_each.select("id").distinct()
-    texts = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["id"]), "left_semi")
-    parts = stored(segments(texts, width).dropDuplicates(["set_id", "fragment"]), "ngram-segments")
+    marks = docs.sparkSession.sparkContext.broadcast(marked(one_each))
+    parts = stored(segments(docs, width, marks).dropDuplicates(["set_id", "fragment"]), "ngram-segments")
 
-    grams = parts.select("set_id", "n", F.explode("grams").alias("gram"))
+    grams = parts.select("set_id", "n", F.explode("grams").alias("gram")).repartition("gram")
     common = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("texts", "gram")))
     first = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
