@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -160,28 +160,29 @@ def linked_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs(src, dst)`` whose overlaps, summed over fragments, reach ``percent``."""
     left = parts.select(F.col("set_id").alias("src"), F.col("n").alias("m"), "fragment", F.col("grams").alias("other"))
     right = parts.withColumnRenamed("set_id", "dst")
-    overlap = F.sum(F.size(F.array_intersect("other", "grams"))).alias("overlap")
-    counted = pairs.distinct().join(left, "src").join(right, ["dst", "fragment"]).groupBy("src", "dst", "m", "n").agg(overlap)
+    both = pairs.distinct().join(left, "src").join(right, ["dst", "fragment"])
+    partial = both.groupBy("src", "dst", "m", "n", "fragment").agg(F.max(F.size(F.array_intersect("other", "grams"))).alias("part"))
+    counted = partial.groupBy("src", "dst", "m", "n").agg(F.sum("part").alias("overlap"))
     return counted.where(F.col("overlap") * 100 >= percent * (F.col("m") + F.col("n") - F.col("overlap"))).select("src", "dst")
 
 
 def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect every group of similar sets: ``src, dst``."""
     signed = sets.where("signatures is not null").select("set_id", F.explode("signatures").alias("signature"))
-    signed = signed.repartition("signature")
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
-    close = signed.join(shared, "signature", "left_semi").select("set_id").distinct()
+    alike = Window.partitionBy("signature")
+    signed = signed.select("set_id", F.min("set_id").over(alike).alias("a"), F.max("set_id").over(alike).alias("b"))
+    close = signed.where("a <> b").select("set_id").distinct()
     one_each = sets.join(close, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("id"))
     marks = docs.sparkSession.sparkContext.broadcast(marked(one_each))
-    parts = stored(segments(docs, width, marks).dropDuplicates(["set_id", "fragment"]), "ngram-segments")
+    # A text may be there twice, if a copy was marked by chance.
+    parts = stored(segments(docs, width, marks), "ngram-segments")
 
-    grams = parts.select("set_id", "n", F.explode("grams").alias("gram")).repartition("gram")
-    common = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("texts", "gram")))
+    grams = parts.select("set_id", "n", F.explode("grams").alias("gram"))
+    common = grams.withColumn("texts", F.count("*").over(Window.partitionBy("gram"))).where("texts > 1")
+    by_rarity = F.sort_array(F.collect_set(F.struct("texts", "gram")))
     first = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
     ranked = (
-        grams.join(common, "gram")
-        .groupBy("set_id", "n")
+        common.groupBy("set_id", "n")
         .agg(by_rarity.alias("ranked"))
         .select("set_id", "n", (F.col("n") - F.size("ranked")).alias("alone"), F.posexplode("ranked"))
         .select("set_id", "n", (F.col("alone") + F.col("pos")).alias("place"), "col.gram")
