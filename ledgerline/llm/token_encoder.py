@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
-#: Pieces kept per Python worker before the memo starts anew (about 200 MB).
-MEMO_PIECES = 1_000_000
+#: Pieces kept per Python worker before the memo starts anew (about 250 MB).
+MEMO_PIECES = 1_500_000
 
 #: Latin letters whose lower case is one letter too.
 LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
 MARK = r"[.,!*#$%&;:?]"
 #: A space that stands alone between two words.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-LOOSE_SPACE = re.compile(r"\s ")
 #: White space for Python, but not for tokenizers.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 #: Finer pieces of one word with its line breaks: letters and a run of marks
@@ -34,10 +34,14 @@ WORD = re.compile(rf" ?{LETTER}+")
 
 def words(text: str) -> list[str]:
     """``text`` cut before every lone space; joining the pieces gives it back."""
-    first, *rest = BOUNDARY.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+    first, *rest = BOUNDARY.split(text)
     return [first, *[" " + w for w in rest]]
 
 
+class Uncut(Exception):
+    """A text has white space or special strings beside which it can't be cut at every space."""
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte."""
     kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -46,7 +50,7 @@ def byte_letters() -> dict[int, str]:
 
 
 class Encoder(dict):
-    """Maps a piece of text to its ids, as bytes of little-endian unsigned
+    """Maps a word that follows a space to its ids, as bytes of little-endian unsigned
     32-bit integers; ``encode`` does a whole text."""
 
     def __init__(self, path: str):
@@ -54,6 +58,7 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = byte_letters()
+        self.parts: dict[str, bytes] = {}
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         seen = self._as_seen(" Aé")
         self.safe = seen in ([" Aé"], ["aé"])
@@ -68,18 +73,25 @@ class Encoder(dict):
         cut = t.pre_tokenizer.pre_tokenize_str(text) if t.pre_tokenizer else []
         return [bytes(back.get(c, 63) for c in w).decode(errors="replace") for w, _ in cut]
 
-    def __missing__(self, piece: str) -> bytes:
-        if WORD.fullmatch(piece):
-            word = piece.lstrip(" ").lower() if self.folds else piece
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace() or not self.can_cut(word):
+            raise Uncut
+        ids = self[word] = self.piece(" " + word)
+        return ids
+
+    def piece(self, text: str) -> bytes:
+        """The ids of a piece between two boundaries."""
+        known = self.parts
+        return b"".join([known[p] if p in known else self._part(p) for p in PIECE.findall(text)])
+
+    def _part(self, part: str) -> bytes:
+        if WORD.fullmatch(part):
+            word = part.lstrip(" ").lower() if self.folds else part
             tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+            ids = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         else:
-            parts = PIECE.findall(piece)
-            if len(parts) > 1:
-                ids = b"".join([self[p] for p in parts])
-            else:
-                ids = self.whole(piece)
-        self[piece] = ids
+            ids = self.whole(part)
+        self.parts[part] = ids
         return ids
 
     def can_cut(self, text: str) -> bool:
@@ -94,11 +106,19 @@ class Encoder(dict):
         """All ids of ``text``; none for null or empty text."""
         if not text:
             return b""
+        if len(self) + len(self.parts) > MEMO_PIECES:
+            self.clear()
+            self.parts.clear()
+        if self.safe:
+            first, *rest = text.split(" ")
+            try:
+                if first and not first[-1].isspace() and self.can_cut(first):
+                    return self.piece(first) + b"".join(map(self.__getitem__, rest))
+            except Uncut:
+                pass
         if not self.can_cut(text):
             return self.whole(text)
-        if len(self) > MEMO_PIECES:
-            self.clear()
-        return b"".join(map(self.__getitem__, words(text)))
+        return b"".join(map(self.piece, words(text)))
 
 
 @lru_cache(maxsize=4)
