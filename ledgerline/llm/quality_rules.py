@@ -72,7 +72,7 @@ RULES: dict[str, Callable[[Column, Column], Column]] = {
     "symbols": lambda t, w: 5 * F.regexp_count(t, F.lit(SYMBOLS)) > F.size(w),
     "exclamations": lambda t, w: 5 * F.regexp_count(t, F.lit("!")) > F.size(w),
     "repeated lines": lambda t, w: let(lines_with_words(t), lambda x: 2 * F.size(F.array_distinct(x)) < F.size(x)),
-    "word length": lambda t, w: let(w, lambda x: ~(F.length(F.array_join(x, "")) / F.size(x)).between(2, 15)),
+    "word length": lambda t, w: let(w, lambda x: ~(F.length(F.array_join(x, "")) / F.greatest(F.size(x), F.lit(1))).between(2, 15)),
 }
 
 

@@ -30,6 +30,7 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 #: are separate for the tokenizer too, unless an apostrophe or other sign joins them.
 PIECE = re.compile(rf" ?{LETTER}+(?=[{MARK[1:-1]}\n]|$)|{MARK}+(?=\n|$)|\n(?=\S)|\s?\S+|\s+(?!\S)|\s")
 WORD = re.compile(rf" ?{LETTER}+")
+WORD_AND_MARKS = re.compile(rf"({LETTER}+)({MARK}*)")
 
 
 def words(text: str) -> list[str]:
@@ -74,20 +75,31 @@ class Encoder(dict):
         return [bytes(back.get(c, 63) for c in w).decode(errors="replace") for w, _ in cut]
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace() or not self.can_cut(word):
+        if plain := WORD_AND_MARKS.fullmatch(word):
+            ids = self._join([" " + plain[1], plain[2]] if plain[2] else [" " + plain[1]])
+        elif not word or word[-1].isspace() or not self.can_cut(word):
             raise Uncut
-        ids = self[word] = self.piece(" " + word)
+        else:
+            ids = self.piece(" " + word)
+        self[word] = ids
         return ids
 
     def piece(self, text: str) -> bytes:
         """The ids of a piece between two boundaries."""
+        return self._join(PIECE.findall(text))
+
+    def _join(self, parts: list[str]) -> bytes:
         known = self.parts
-        return b"".join([known[p] if p in known else self._part(p) for p in PIECE.findall(text)])
+        return b"".join([known[p] if p in known else self._part(p) for p in parts])
 
     def _part(self, part: str) -> bytes:
         if WORD.fullmatch(part):
             word = part.lstrip(" ").lower() if self.folds else part
-            tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            if word.isascii():  # all but the space stand for themselves
+                word = word.replace(" ", self.letters[32])
+            else:
+                word = word.encode().decode("latin-1").translate(self.letters)
+            tokens = self.tokenizer.model.tokenize(word)
             ids = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         else:
             ids = self.whole(part)
