@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.paths import tokenizer_file
-from ledgerline.llm.token_encoder import MEMO_PIECES, Encoder, words
+from ledgerline.llm.token_encoder import MEMO_PIECES, WORD_AND_MARKS, Encoder, words
 
 BATCH_CHARS = 1 << 20
 
@@ -36,11 +36,28 @@ class Counter:
             return [len(ids) for ids in self.pieces.encode(texts, num_threads=1)]
         return [len(e.ids) for e in self.encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def parts(self, piece: str) -> list[str]:
+        """A plain word and the marks after it are apart for the tokenizer too."""
+        plain = self.encoder and self.encoder.safe and WORD_AND_MARKS.fullmatch(piece, 1 if piece[:1] == " " else 0)
+        return [piece[: plain.end(1)], plain[2]] if plain and plain[2] else [piece]
+
+    def cut(self, text: str) -> list[str]:
+        """``text`` in pieces that can be encoded one by one."""
+        if self.encoder is None or not self.encoder.safe:
+            return [text]
+        first, *rest = text.split(" ")
+        pieces = [first, *[" " + w for w in rest]]
+        # Pieces that end in white space are never remembered, so they are always among these.
+        unseen = set(pieces).difference(self.seen)
+        if all((p == "" or not p[-1].isspace()) and self.encoder.can_cut(p) for p in unseen):
+            return pieces
+        return words(text) if self.encoder.can_cut(text) else [text]
+
     def batches(self, texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
         """(text number, pieces) in batches of about ``BATCH_CHARS`` characters."""
         batch, size = [], 0
         for i, text in enumerate(texts):
-            cut = words(text) if self.encoder and self.encoder.can_cut(text) else [text]
+            cut = self.cut(text)
             step = max(1, BATCH_CHARS * len(cut) // max(1, len(text)))
             for k in range(0, len(cut), step):
                 part = cut[k : k + step]
@@ -56,9 +73,11 @@ class Counter:
         for batch in self.batches(texts):
             if len(self.seen) > MEMO_PIECES:
                 self.seen.clear()
-            new = list({p for _, part in batch for p in part}.difference(self.seen))
-            found = dict(zip(new, self.lengths(new)))
-            self.seen.update((p, n) for p, n in found.items() if len(p) < 100)
+            new = {p: self.parts(p) for p in {p for _, part in batch for p in part}.difference(self.seen)}
+            parts = list({q for ps in new.values() for q in ps}.difference(self.seen))
+            found = dict(zip(parts, self.lengths(parts)))
+            found |= {p: sum(found[q] if q in found else self.seen[q] for q in ps) for p, ps in new.items()}
+            self.seen.update((p, n) for p, n in found.items() if len(p) < 100 and not p[-1:].isspace())
             for i, part in batch:
                 counts[i] += sum(found[p] if p in found else self.seen[p] for p in part)
         return counts
