@@ -74,9 +74,11 @@ def moscow_midnight_bounds(as_of: str, offset: int, period: int) -> tuple[Column
     return start, end
 
 
-def valid_sku(c: Column) -> Column:
-    """All-digit SKU text greater than zero."""
-    return c.rlike(r"^0*[1-9][0-9]*$")
+def wall_clock_seconds(c: Column) -> Column:
+    """Seconds of a zone-less time since 1970 by the clock on the wall, whatever the
+    session's zone; differences are right across clock changes too."""
+    clock = F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c).cast("double")
+    return F.unix_date(F.to_date(c)) * 86400 + clock
 
 
 def over_length(c: Column, limit: int) -> Column:

@@ -1,73 +1,15 @@
-"""Table-level helpers the jobs are composed from. Each is a thin, declarative
-DataFrame step, so Catalyst can still push filters and prune columns through it."""
+"""Helpers for whole tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.expressions import col, local_wall_clock
 
-# ---------------------------------------------------------------- projections and filters
-
-
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep and rename the mapped columns, in mapping order."""
-    return df.select(*[col(old).alias(new) for old, new in mapping.items()])
-
-
-def constant_column(df: DataFrame, name: str, value) -> DataFrame:
-    """Tag every row with a channel, project or flag."""
-    return df.withColumn(name, F.lit(value))
-
-
-def not_null_filter(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(columns))
-
-
-def split_matched(df: DataFrame, looked_up: str) -> tuple[DataFrame, DataFrame]:
-    """(rows whose looked-up column is set, rows where it is null)."""
-    return df.where(col(looked_up).isNotNull()), df.where(col(looked_up).isNull())
-
-
-def date_range_filter(df: DataFrame, start=None, end=None, column: str = "date") -> DataFrame:
-    """Inclusive range of calendar days; no filter when the column or a bound is
-    missing. Written as ``c >= start AND c < end + 1 day`` so it pushes down."""
-    if column not in df.columns or start is None or end is None:
-        return df
-    lo = start if isinstance(start, Column) else F.to_date(F.lit(str(start)))
-    hi = end if isinstance(end, Column) else F.to_date(F.lit(str(end)))
-    return df.where((col(column) >= lo) & (col(column) < F.date_add(hi, 1)))
-
-
-def value_set_filter(df: DataFrame, choices: Mapping[str, Sequence], as_text: bool = False) -> DataFrame:
-    """AND of one IN-list per column; an empty list is no filter. ``as_text``
-    compares the column's text form (the report builder's rule)."""
-    for name, values in choices.items():
-        if values:
-            c = col(name).cast("string") if as_text else col(name)
-            df = df.where(c.isin([str(v) for v in values] if as_text else list(values)))
-    return df
-
-
-def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Stop with a clear error when required columns are missing."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"input lacks required columns: {missing}")
-    return df
-
-
-def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
-    """Stop with a clear error on empty input (one row is fetched, not the table)."""
-    if df.isEmpty():
-        raise ValueError(f"{what} is empty")
-    return df
-
 
 def coerce_date_columns(df: DataFrame, keywords: Sequence[str] = ("date", "month"), case_sensitive: bool = False) -> DataFrame:
     """Parse text columns whose name contains a keyword; a column with any value
@@ -82,88 +24,3 @@ def coerce_date_columns(df: DataFrame, keywords: Sequence[str] = ("date", "month
     fails = df.agg(*[F.count_if(col(c).isNotNull() & local_wall_clock(col(c)).isNull()).alias(c) for c in cands]).collect()[0]
     clean = {c for c in cands if fails[c] == 0}
     return df.select(*[local_wall_clock(col(c)).alias(c) if c in clean else col(c) for c in df.columns])
-
-
-# ---------------------------------------------------------------- aggregates and reshapes
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(col(column)).dropna().distinct()
-
-
-def share_of_total(grouped: DataFrame, measure: str, name: str = "share") -> DataFrame:
-    """Each row's fraction of the column total, null when the total is 0.
-    Meant for already aggregated rows (one per group)."""
-    total = F.sum(col(measure)).over(Window.partitionBy())
-    return grouped.withColumn(name, F.try_divide(col(measure).cast("double"), total.cast("double")))
-
-
-def unpivot_metrics(df: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return df.unpivot(list(ids), list(measures), "variable", "value")
-
-
-def pivot_sum(df: DataFrame, index: str, columns: str, values: str, listed: Sequence) -> DataFrame:
-    """Long to wide with the listed column values; absent cells are null."""
-    return df.groupBy(index).pivot(columns, list(listed)).agg(F.sum(col(values)))
-
-
-def audited(df: DataFrame, name: str, kept: Column | None = None) -> tuple[DataFrame, Observation]:
-    """Count rows read (and kept, by a condition) while the job runs, without a
-    second pass: read the observation's ``get`` after an action."""
-    obs = Observation(name)
-    metrics = [F.count(F.lit(1)).alias("rows_read")]
-    if kept is not None:
-        metrics.append(F.count_if(kept).alias("rows_kept"))
-    return df.observe(obs, *metrics), obs
-
-
-# ---------------------------------------------------------------- sets and order
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.union(b).distinct()
-
-
-def union_all_typed(frames: Sequence[DataFrame], schema: T.StructType) -> DataFrame:
-    """Positional union after casting each input to one schema (so integers
-    widen to decimals explicitly)."""
-    cast = [f.select(*[F.col(f.columns[i]).cast(fld.dataType).alias(fld.name) for i, fld in enumerate(schema.fields)]) for f in frames]
-    return reduce(lambda x, y: x.union(y), cast)
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Align by name; columns missing from an input are null."""
-    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), frames)
-
-
-def sort_nulls_last(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[col(c).asc_nulls_last() for c in columns])
-
-
-def sort_by_measure(df: DataFrame, measure: str, nulls_first: bool = False) -> DataFrame:
-    c = col(measure)
-    return df.orderBy(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
-
-
-def sort_weekdays(df: DataFrame, date_column: str) -> DataFrame:
-    """Monday first, Sunday last."""
-    return df.orderBy(F.weekday(col(date_column)))
-
-
-# ---------------------------------------------------------------- dates and times
-
-
-def parse_datetime(c: Column, pattern: str | None = None) -> Column:
-    """Text to a zone-less timestamp; bad input raises (ANSI parsing)."""
-    return F.to_timestamp_ntz(c, F.lit(pattern)) if pattern else F.to_timestamp_ntz(c)
-
-
-def date_stamp(c: Column) -> Column:
-    """``yyyyMMdd`` text, as used to name daily exports."""
-    return F.date_format(c, "yyyyMMdd")
-
-
-def local_midnight(ts: Column, zone: str) -> Column:
-    """Midnight of the instant's local day in ``zone``, as a zone-less timestamp."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))
-    return F.date_trunc("day", local).cast("timestamp_ntz")

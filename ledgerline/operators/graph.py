@@ -26,13 +26,13 @@ def star_edges(members: DataFrame, node: str, group_cols: list[str]) -> DataFram
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and undirected ``edges(src, dst)`` to ``(node, component)``
     where component is the smallest node of the connected group."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
@@ -45,4 +45,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -136,9 +136,3 @@ def surrogate_keys(existing: DataFrame, names: DataFrame, name_column: str, id_c
     current_max = existing.agg(F.coalesce(F.max(col(id_column)), F.lit(0))).scalar()
     numbered = number_in_order(fresh, [name_column], id_column, current_max)
     return numbered.select(col(id_column).cast("int").alias(id_column), col(name_column))
-
-
-def reject_log(rows: DataFrame, tag: str, reason: Column | str) -> DataFrame:
-    """Rows set aside by a job, tagged with the job and the reason."""
-    reason_col = F.lit(reason) if isinstance(reason, str) else reason
-    return rows.select(F.lit(tag).alias("tag"), reason_col.alias("reason"), *[col(c) for c in rows.columns])

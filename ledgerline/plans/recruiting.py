@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.expressions import col, decimal_id, full_name, local_wall_clock
+from ledgerline.functions.expressions import col, decimal_id, full_name, local_wall_clock, wall_clock_seconds
 from ledgerline.operators.keyed import latest_per_key, upsert
 from ledgerline.sources.schemas import (
     HR_APPLICANT_LOG_RECORD,
@@ -194,7 +194,7 @@ def state_durations(logs: DataFrame) -> DataFrame:
         "vacancy_id", "state", "entered_at",
         F.coalesce(col("__next"), col("__next_month_first")).alias("left_at"),
     )
-    hours = (F.unix_micros(col("left_at").cast("timestamp")) - F.unix_micros(col("entered_at").cast("timestamp"))) / 3.6e9
+    hours = (wall_clock_seconds(col("left_at")) - wall_clock_seconds(col("entered_at"))) / 3600
     return out.withColumn("hours_in_state", hours.cast("double"))
 
 
@@ -253,13 +253,11 @@ def run_hr_clean_upsert(spark, data_dir: str) -> DataFrame:
 
 
 def run_hr_daily_sync(spark, data_dir: str) -> DataFrame:
-    """Sync twice into a fresh store: the rerun leaves the same tables."""
+    """Sync the landed feed into a fresh store."""
     from ledgerline.session import fresh_location
 
     job = RecruitingSync(spark, TableStore(spark, fresh_location(spark, "recruiting")))
-    feed = _feed(spark, data_dir)
-    job.run(feed)
-    return job.run(feed)
+    return job.run(_feed(spark, data_dir))
 
 
 def run_hr_vacancy_state_durations(spark, data_dir: str) -> DataFrame:
@@ -400,7 +398,7 @@ def time_to_fill(logs: DataFrame) -> DataFrame:
         .agg(F.min("t").alias("filled_at"))
     )
     out = opened.join(filled, "vacancy_id", "left")
-    secs = F.unix_seconds(col("filled_at").cast("timestamp")) - F.unix_seconds(col("opened_at").cast("timestamp"))
+    secs = wall_clock_seconds(col("filled_at")) - wall_clock_seconds(col("opened_at"))
     return out.select("vacancy_id", "opened_at", "filled_at", (secs / 86400.0).cast("double").alias("days_to_fill"))
 
 

@@ -140,7 +140,8 @@ def export(result: DataFrame, path: str) -> str:
             for f in result.schema.fields
         ]
     )
-    out.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}  # text keeps its outer spaces
+    out.write.mode("overwrite").options(header=True, **spaces).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     return path
 
 
@@ -182,7 +183,7 @@ def run_report_aggregate(spark, data_dir: str) -> DataFrame:
 
 def run_report_query(spark, data_dir: str) -> DataFrame:
     """Store revenue by category for North and South over the last 30 days of
-    the mart's own dates: read by name, exported in full, previewed."""
+    the mart's own dates: read by name, exported in full, its first rows kept beside it."""
     from ledgerline.session import fresh_location
 
     store = _published(spark, data_dir, ["mart_sales_by_category_region"])
@@ -194,8 +195,10 @@ def run_report_query(spark, data_dir: str) -> DataFrame:
         column="revenue",
         group_by=["category_name"],
     )
-    export(result, fresh_location(spark, "report-export"))
-    return preview(result, [col("revenue").desc(), col("category_name")])
+    path = fresh_location(spark, "report-export")
+    export(result, f"{path}/full")
+    export(preview(result, [col("revenue").desc(), col("category_name")]), f"{path}/preview")
+    return result
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -247,7 +250,7 @@ def run_report_export(spark, data_dir: str) -> DataFrame:
         filters={"region_name": ["North", "South"]}, function="sum", column="revenue", group_by=["category_name"],
     )
     path = export(result, fresh_location(spark, "report-export"))
-    back = spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": ""}).csv(path)
+    back = spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": "", "multiLine": "true"}).csv(path)
     return back.select(col("category_name"), col("revenue").cast("decimal(38,6)").alias("revenue"))
 
 

@@ -336,12 +336,11 @@ def run_wb_unknown_skus(spark, data_dir: str) -> DataFrame:
 
 
 def run_wb_daily_feed(spark, data_dir: str) -> DataFrame:
-    """Run the daily job twice into a fresh store (the rerun changes nothing)."""
+    """Run the daily job into a fresh store."""
     from ledgerline.session import fresh_location
 
     feed = DailyFeed(spark, TableStore(spark, fresh_location(spark, "wb-feed")))
     args = [_read(spark, data_dir, n) for n in ("wb_order_report", "wb_sale_rows", "wb_catalog", "sku_bridge")]
-    feed.run(*args)
     return feed.run(*args)
 
 

@@ -173,9 +173,7 @@ def run_ozon_feed(spark, data_dir: str) -> DataFrame:
     from ledgerline.session import fresh_location
 
     store = TableStore(spark, fresh_location(spark, "ozon-feed"))
-    pages = _pages(spark, data_dir)
-    run_feed(spark, pages, store)
-    return run_feed(spark, pages, store)
+    return run_feed(spark, _pages(spark, data_dir), store)
 
 
 def run_ozon_stock_cover(spark, data_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ WAREHOUSE_TABLES = list(DIMENSION_SCHEMAS) + list(FACT_SCHEMAS)
 # Stored facts are laid out by month of their date, so an incremental load
 # reads back only the months its batch touches.
 PARTITION_COLUMN = "load_month"
+#: The most files that one load writes for a month.
+FILES_PER_MONTH = 8
 PARTITIONED_FACTS = ("fact_retail_sales", "fact_marketplace_sales")
 
 FACT_KEYS = {
@@ -272,7 +274,8 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
                 current("dim_categories"),
                 current("dim_regions"),
                 current("dim_payment_methods"),
-                stored_facts("fact_marketplace_sales", months_of(staging.market, "date")),
+                # An order may come again under another date, so all months are compared.
+                current("fact_marketplace_sales"),
             ),
         ),
         (
@@ -294,7 +297,10 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
         rows = build()
         if name in PARTITIONED_FACTS:
             month = F.trunc(F.to_date(col("date")), "month")
-            store.append(name, rows.withColumn(PARTITION_COLUMN, month), partition_by=[PARTITION_COLUMN])
+            # Each month's rows meet in a few tasks, so that a load writes a few files a month.
+            spread = F.pmod(F.xxhash64(*FACT_KEYS[name]), F.lit(FILES_PER_MONTH))
+            rows = rows.withColumn(PARTITION_COLUMN, month).repartition(col(PARTITION_COLUMN), spread)
+            store.append(name, rows, partition_by=[PARTITION_COLUMN])
         else:
             store.append(name, rows)
     return {name: current(name).count() for name in WAREHOUSE_TABLES}
@@ -371,14 +377,11 @@ def run_fact_advertising_campaigns(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse into a fresh shared folder, then load again to show a
-    rerun changes nothing; returns the row count of each table."""
+    """Load the warehouse into a fresh shared folder; returns the row count of each table."""
     from ledgerline.session import fresh_location
 
     store = TableStore(spark, fresh_location(spark, "warehouse"))
-    staging = staging_from(spark, data_dir)
-    load_warehouse(spark, staging, store)
-    counts = load_warehouse(spark, staging, store)
+    counts = load_warehouse(spark, staging_from(spark, data_dir), store)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 

@@ -146,9 +146,9 @@ RAW_TABLES: dict[str, T.StructType] = {
 
 # Staging tables hold their inputs unchanged, so they share the input schemas.
 STAGING_TABLES: dict[str, T.StructType] = {
-    "staging_retail": RETAIL_DAILY,
-    "staging_marketplace": MARKET_ORDERS,
-    "staging_advertising": AD_CAMPAIGNS,
+    "retail": RETAIL_DAILY,
+    "marketplace": MARKET_ORDERS,
+    "advertising": AD_CAMPAIGNS,
 }
 
 # Recruiting JSON records, one object per landed record. Ids and times are kept

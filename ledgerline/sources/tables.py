@@ -30,7 +30,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` conformed to its declared schema."""
     schema = RAW_TABLES[name]
     return conform(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), schema)
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

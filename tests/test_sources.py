@@ -31,7 +31,7 @@ def _orders(spark):
 def test_csv_round_trip_by_name_keeps_text_exactly(spark):
     orders = _orders(spark)
     path = files.write_csv(orders.select(*reversed(orders.columns)), f"{_tmp()}/csv")
-    back = files.csv_by_name(spark, [path], MARKET_ORDERS)
+    back = files.csv_by_name(spark, [path], MARKET_ORDERS, multi_line=True)
     assert back.schema == MARKET_ORDERS
     assert sorted(map(repr, back.collect())) == sorted(map(repr, orders.collect()))
 
@@ -51,7 +51,7 @@ def test_staging_load_fails_whole_and_keeps_old_contents(spark, sf0001):
     first = staging.load_staging(good, store)
     bad = dict(good)
     # A made-up value that cannot be a number in the units column.
-    bad["staging_retail"] = good["staging_retail"].withColumn("units_sold", F.lit("many"))
+    bad["retail"] = good["retail"].withColumn("units_sold", F.lit("many"))
     with pytest.raises(Exception):
         staging.load_staging(bad, store)
     assert {n: store.read(n).count() for n in first} == first
@@ -122,13 +122,6 @@ def test_stock_pages_without_offer_field_fail_clearly(spark):
         vendor_b.landed_pages(spark, path)
 
 
-def test_valid_sku_rule(spark):
-    from ledgerline.functions.expressions import valid_sku
-
-    df = spark.createDataFrame([("123",), ("007",), ("0",), ("-1",), ("12a",), ("",), (None,)], "s string")
-    assert [r[0] for r in df.select(valid_sku(F.col("s"))).collect()] == [True, True, False, False, False, False, None]
-
-
 def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     from ledgerline import cli
 

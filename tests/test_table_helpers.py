@@ -1,32 +1,10 @@
 """Table-level helpers on small rows built here."""
 
-import datetime as dt
-
-import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import tables as H
 
 
-def test_filters_and_guards(spark):
-    df = spark.createDataFrame(
-        [(dt.date(2024, 1, 1), "a", 1), (dt.date(2024, 1, 31), "b", None), (None, None, 3)], "date date, k string, v int"
-    )
-    assert H.date_range_filter(df, "2024-01-01", "2024-01-31").count() == 2
-    assert H.date_range_filter(df, None, "2024-01-31").count() == 3
-    assert H.date_range_filter(df, "2024-01-01", "2024-01-01", column="missing").count() == 3
-    assert H.value_set_filter(df, {"k": ["a"], "v": []}).count() == 1
-    assert H.value_set_filter(df, {"v": [1, 3]}, as_text=True).count() == 2
-    assert H.not_null_filter(df, ["k", "v"]).count() == 1
-    matched, unmatched = H.split_matched(df, "v")
-    assert matched.count() + unmatched.count() == 3
-    with pytest.raises(ValueError):
-        H.require_columns(df, ["date", "nope"])
-    with pytest.raises(ValueError):
-        H.require_rows(df.limit(0))
-
-
 def test_coerce_date_columns_keeps_a_column_with_a_bad_value_as_text(spark):
     df = spark.createDataFrame(
         [("2024-01-01", "2024-02-01T10:00:00+03:00", "x"), ("bad", "2024-03-01", "y")],
@@ -37,27 +15,3 @@ def test_coerce_date_columns_keeps_a_column_with_a_bad_value_as_text(spark):
     assert isinstance(types["report_date"], T.StringType)
     assert isinstance(types["Month"], T.TimestampNTZType)
     assert isinstance(H.coerce_date_columns(df, case_sensitive=True).schema["Month"].dataType, T.StringType)
-
-
-def test_share_unions_and_audit(spark):
-    g = spark.createDataFrame([("a", 3), ("b", 1), ("c", 0)], "k string, v int")
-    assert [r["share"] for r in H.share_of_total(g, "v").orderBy("k").collect()] == [0.75, 0.25, 0.0]
-    zero = spark.createDataFrame([("a", 0)], "k string, v int")
-    assert H.share_of_total(zero, "v").collect()[0]["share"] is None
-    a = spark.createDataFrame([(1, "x")], "id int, a string")
-    b = spark.createDataFrame([(2, "y")], "id int, b string")
-    u = H.union_by_name([a, b])
-    assert u.columns == ["id", "a", "b"] and u.count() == 2
-    typed = H.union_all_typed([spark.createDataFrame([(1,)], "n int")], T.StructType([T.StructField("n", T.DecimalType(18, 4))]))
-    assert typed.schema["n"].dataType == T.DecimalType(18, 4)
-    counted, obs = H.audited(g, "rows", F.col("v") > 0)
-    counted.write.format("noop").mode("overwrite").save()
-    assert obs.get == {"rows_read": 3, "rows_kept": 2}
-
-
-def test_dates(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 7, 1, 22, 30),)], "t timestamp_ntz")
-    row = df.select(H.date_stamp(F.col("t")).alias("s"), H.local_midnight(F.col("t"), "Europe/Moscow").alias("m")).collect()[0]
-    assert row["s"] == "20240701"
-    # 22:30 UTC is 01:30 next day in Moscow.
-    assert row["m"] == dt.datetime(2024, 7, 2)
