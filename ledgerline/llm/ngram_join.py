@@ -72,10 +72,16 @@ def segment_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for b in range(band(n), band(n * 100 // percent + 1) + 1):
         largest = int(BAND ** (b + 1)) + 1
-        k = 2 * largest * (100 - percent) // (100 + percent) + 1
+        differ = 2 * largest * (100 - percent) // (100 + percent) + 1
+        # Spare fragments make up for those that hold nothing in both texts.
+        spare = 2 + int(1.3 * differ * np.exp(-(BAND**b) * percent / 100 / differ))
+        k = differ + spare
         fragment = ((grams >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
         edge = np.searchsorted(fragment, np.arange(k + 1, dtype=np.uint64))
-        out.append(mixed(mixed(sums[edge[1:]] - sums[edge[:-1]]) + np.arange(k, dtype=np.uint64) * MIX + np.uint64(b)))
+        signed = mixed(mixed(sums[edge[1:]] - sums[edge[:-1]]) + np.arange(k, dtype=np.uint64) * MIX + np.uint64(b))
+        filled = edge[1:] > edge[:-1]
+        # With more empty fragments than spare ones, these must be signed for too.
+        out.append(signed[filled] if k - filled.sum() <= spare else signed)
     return np.concatenate(out)
 
 
