@@ -3,8 +3,8 @@
 A page becomes its blocks of text, in order. Each block has a cost of being called
 content and a cost of being called boilerplate, from its elements, their names, its links
 and its sentences. Neighbours on the page, and neighbours within one element, pay for
-being told apart. The cheapest labelling is a minimum cut between the two sides, found by
-maximum flow.
+being told apart, and so do a heading and the text below it. The cheapest labelling is a minimum
+cut between the two sides, found by maximum flow.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "textarea",
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around the page's content, and words in names of elements that are not part of it.
-CHROME = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "header"}
+CHROME = {"nav", "footer", "aside", "menu", "dialog", "button", "header"}
 CHROME_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "form header menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies search "
@@ -36,10 +36,32 @@ CHROME_WORDS = set(
 )
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+#: Words that add nothing to a name, and those that make it tell what an element stands beside.
+PLAIN_WORDS = set("area bar block body box container inner item items links list posts section site wrap wrapper".split())
+BESIDE_WORDS = {"has", "no", "with", "without"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Costs of a wrong label, by evidence, and of telling neighbours apart.
 CHROME_COST, ARTICLE_COST, LINK_COST, SENTENCE_COST = 12.0, 4.0, 3.0, 1.0
-BESIDE, SAME_PARENT = 0.3, 0.7
+#: Names are weaker evidence than elements: sentences in an article outweigh them. A form may hold a whole page.
+NAME_COST, PART_NAME_COST, FORM_COST = 6.0, 1.0, 0.5
+BESIDE, SAME_PARENT, HEADING = 0.3, 0.7, 3.0
+
+
+def judge_names(tag: str, in_article: bool) -> tuple[float, bool]:
+    """What an element's names cost its text, and whether they call it an article."""
+    cost, article = 0.0, False
+    for name in " ".join("".join(m) for m in NAMES.findall(tag)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        chrome = set() if words & BESIDE_WORDS else words & CHROME_WORDS
+        if in_article:  # a header inside the article is its heading
+            chrome.discard("header")
+        if chrome:
+            whole = words <= CHROME_WORDS | ARTICLE_WORDS | PLAIN_WORDS
+            cost = max(cost, NAME_COST if whole else PART_NAME_COST)
+        elif words & ARTICLE_WORDS:
+            article = True
+    return (min(cost, PART_NAME_COST) if article else cost), article
 
 
 @dataclass
@@ -47,8 +69,9 @@ class Block:
     text: str
     parent: int
     linked: int
-    chrome: bool
+    chrome: float
     article: bool
+    headed: bool
 
 
 @dataclass
@@ -59,17 +82,20 @@ class Page:
 
     @classmethod
     def of(cls, html: str) -> Page:
-        page, open_, made = cls(), [("", 0, False, False)], 0
+        page, open_, made = cls(), [("", 0, 0.0, False)], 0
         text: list[str] = []
         linked = links = 0
         hidden = ""
+        heading = None  # the element around the last block, if that is a heading
 
         def close_block() -> None:
-            nonlocal linked
+            nonlocal linked, heading
             words = " ".join(unescape("".join(text)).split())
             if words:
-                _, parent, chrome, article = open_[-1]
-                page.blocks.append(Block(words, parent, linked, chrome, article))
+                name, parent, chrome, article = open_[-1]
+                headed = heading is not None and any(e[1] == heading for e in open_)
+                page.blocks.append(Block(words, parent, linked, chrome, article, headed))
+                heading = open_[-2][1] if name in HEADINGS else None
             text.clear()
             linked = 0
 
@@ -103,22 +129,26 @@ class Page:
                 if name == "p" and open_[-1][0] == "p":  # a paragraph ends the one before it
                     open_.pop()
                 made += 1
-                named = {w for m in NAMES.findall(token) for w in re.findall("[a-z]+", "".join(m).lower())}
                 _, _, chrome, article = open_[-1]
-                # A header inside the article is its heading.
-                chrome = chrome or (name in CHROME and not (name == "header" and article))
-                chrome = chrome or (name not in ("html", "body") and bool(named & CHROME_WORDS))
-                open_.append((name, made, chrome, article or name in ARTICLE or bool(named & ARTICLE_WORDS)))
+                cost, called = (0.0, False) if name in ("html", "body") else judge_names(token, article)
+                starts = called or (name in ARTICLE and cost < NAME_COST)
+                if name in ARTICLE and starts:  # may stand in an element that is named after something else
+                    chrome /= 2
+                if name in CHROME and not (name == "header" and article):
+                    cost = CHROME_COST
+                elif name == "form":
+                    cost = max(cost, FORM_COST)
+                open_.append((name, made, max(chrome, cost), article or starts))
         close_block()
         return page
 
     def costs(self) -> list[tuple[float, float]]:
         """For each block the cost of dropping it and that of keeping it."""
-        has_article = any(b.article and not b.chrome for b in self.blocks)
+        has_article = any(b.article and b.chrome < NAME_COST for b in self.blocks)
         out = []
         for b in self.blocks:
             drop = SENTENCE_COST * min(3, len(re.findall(r"[.!?…](?:\s|$)", b.text)))
-            keep = LINK_COST * b.linked / len(b.text) + CHROME_COST * b.chrome
+            keep = LINK_COST * b.linked / len(b.text) + b.chrome
             if b.article:
                 drop += ARTICLE_COST
             elif has_article:
@@ -127,12 +157,12 @@ class Page:
         return out
 
     def edges(self) -> list[tuple[int, int, float]]:
-        """Neighbours on the page and the next block of the same element."""
+        """Neighbours on the page, headings with what follows, and the next block of the same element."""
         last: dict[int, int] = {}
         out = []
         for k, b in enumerate(self.blocks):
             if k:
-                out.append((k - 1, k, BESIDE))
+                out.append((k - 1, k, BESIDE + HEADING * b.headed))
             if b.parent in last:
                 out.append((last[b.parent], k, SAME_PARENT))
             last[b.parent] = k

@@ -210,3 +210,20 @@ def test_main_text_of_a_page(spark):
     pages = spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")
     got = {r["page_id"]: r["text"] for r in main_text.with_main_text(pages).collect()}
     assert got == {1: "Head&line\nOne two.\nThree.", 2: "", 3: ""}
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<div class='content with-sidebar'><h1>Tides</h1><p>{0}</p><div class=sidebar>Popular now</div></div>", "Tides\n{0}"),
+        ("<form action=/><nav>Home</nav><h1>Tides</h1><p>{0}</p></form>", "Tides\n{0}"),
+        ("<article><header class='entry-header'><h1>Tides</h1></header><p>{0}</p></article>", "Tides\n{0}"),
+        ("<article><p>{0}</p><section id='related-work'><h2>Related work</h2><p>{0}</p></section></article>", "{0}\nRelated work\n{0}"),
+        ("<p>{0}</p><section id='related-work'><h2>Related work</h2><p>{0}</p></section>", "{0}\nRelated work\n{0}"),
+        ("<div class='search'><main><h1>Tides</h1><p>{0}</p></main></div><div class='search'>Find</div>", "Tides\n{0}"),
+        ("<main><p>{0}</p><div id=comments><article class=comment-body>I agree. Well said.</article></div></main>", "{0}"),
+    ],
+)
+def test_names_of_elements_do_not_lose_content(page, text):
+    prose = "The sea rises twice a day. It falls as often. The moon is the cause of both, and the sun has a smaller part in it."
+    assert main_text.main_text(page.format(prose)) == text.format(prose)
