@@ -191,6 +191,14 @@ def test_trees_learn_held_out_urls(spark):
     assert sum((got[u] == "block") == bad for u, bad in hidden) >= 95
 
 
+def test_a_blocked_part_of_a_domain_does_not_block_the_rest(spark):
+    rng = random.Random(4)
+    made = [f"http://{prose(k, 1)}.example.{end}/{rng.randint(1, 9999)}" for k in range(150) for end in ("com/de", "com/en", "net/en", "org/en")]
+    made += [f"http://{prose(k, 1)}.net/{rng.choice(['es', 'fr'])}/{rng.randint(1, 9999)}" for k in range(300)]
+    got = url_trees.judge_urls(spark.createDataFrame([(u,) for u in made], "url string")).where("rule is null").collect()
+    assert len(got) == 300 and all(r["verdict"] == "allow" for r in got)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(5)
     for _ in range(60):
