@@ -1,9 +1,9 @@
 """Licence notices in texts, found by similarity to known notices.
 
-A line, or a paragraph of several lines, is normalised to lower-case words. Its word
-bigrams are compared to those of each notice by the Dice coefficient. A bound on
-the sizes rules most notices out before any bigram is made. All work is done by
-Spark's own expressions.
+A text is normalised to lower-case words, across line breaks. From each pair of words that
+a notice holds too, runs of about the notice's size are compared to it by the Dice
+coefficient of their word bigrams. Texts without any telling word of a notice are left
+out before. All work is done by Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -32,60 +32,109 @@ NOTICES: list[tuple[str, str]] = [
 ]
 
 
-def normal_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+#: Words that most texts hold; the search for texts worth a look does without them.
+COMMON = set("a all and any are be by for from in is it may not of on or that the this to under with work you your".split())
 
 
-def bigrams(words: Column) -> Column:
-    """Distinct hashes of neighbouring words."""
+def parts(text: Column) -> Column:
+    """``text`` cut before each run of letters and digits."""
+    return F.split(text, r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])")
 
-    def pairs(w: Column) -> Column:
-        return F.transform(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
 
-    return F.array_distinct(let(words, pairs))
+def normal_words(parts: Column) -> Column:
+    """The lower-case word of each part; empty if it has none."""
+    return F.transform(parts, lambda p: F.lower(F.regexp_replace(p, r"[^\p{L}\p{N}]+$", "")))
 
 
-def known_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> list[tuple[str, list[int]]]:
-    """Each notice's name and bigrams."""
-    frame = spark.createDataFrame(notices, "name string, notice string")
-    made = frame.select("name", normal_words(F.col("notice")).alias("w")).select("name", bigrams(F.col("w")))
-    return [(name, grams) for name, grams in made.collect() if grams]
+def places(words: Column) -> Column:
+    """Where the words stand that are compared."""
+    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda k: F.get(words, k) != "")
+
+
+def bigrams(words: Column, places: Column) -> Column:
+    """Hashes of neighbours among the words at ``places``."""
+    firsts = F.slice(places, 1, F.greatest(F.size(places) - 1, F.lit(0)))
+    return F.transform(firsts, lambda p, k: F.xxhash64(F.get(words, p), F.get(words, F.get(places, k + 1))))
+
+
+def known_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> list[tuple[str, list[int], list[str]]]:
+    """Each notice's name, distinct bigrams and compared words."""
+    frame = spark.createDataFrame(notices, "name string, notice string").withColumn("w", normal_words(parts(F.col("notice"))))
+    grams = let(F.col("w"), lambda w: let(places(w), lambda at: F.array_distinct(bigrams(w, at))))
+    words = let(F.col("w"), lambda w: F.transform(places(w), lambda k: F.get(w, k)))
+    return [tuple(r) for r in frame.select("name", grams, words).collect() if r[1]]
+
+
+def telling_words(words: list[str], percent: int) -> set[str]:
+    """Words of which every text similar to a notice of these ``words`` has at least one."""
+    pairs = set(zip(words, words[1:]))
+    spare = len(pairs) - len(pairs) * percent / (200 - percent)
+    chosen: set[str] = set()
+    for word in sorted(set(words), key=lambda w: (w in COMMON, -len(w), w)):
+        if sum(not chosen.isdisjoint(p) for p in pairs) > spare:
+            break
+        chosen.add(word)
+    return chosen
 
 
 def license_scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, percent: int = 80) -> DataFrame:
     """The notices in ``docs(doc_id, text)`` with a Dice coefficient of ``percent`` / 100 or more.
 
     One row per document and licence: ``doc_id``, ``license``, ``dice`` (the best),
-    ``n_notices`` (lines or paragraphs that match) and ``notice``, the best one's text (the
-    first in code-point order among equals). Of several licences, a line counts for the most
-    similar. Documents without a notice, null and empty texts give no row; repeated rows
-    count together under their id."""
+    ``n_notices`` (places that match) and ``notice``, the best one's text (the first in
+    code-point order among equals). Where matches overlap, the one that shares most with its
+    notice counts. Documents without a notice, null and empty texts give no row; repeated
+    rows count together under their id."""
     known = known_notices(docs.sparkSession, notices)
-    sizes = [len(grams) for _, grams in known]
-    least, most = min(sizes) * percent / (200 - percent), max(sizes) * (200 - percent) / percent
-
-    paragraphs = F.filter(F.split("text", r"\n[\x20\x09\x0D]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    units = F.concat(F.split("text", "\n"), F.when(F.col("text").rlike(r"\n[\x20\x09\x0D]*\n"), paragraphs).otherwise(F.array()))
-
-    def dice(mine: Column, grams: list[int]) -> Column:
-        size, n = F.size(mine), len(grams)
-        near = size.between(n * percent / (200 - percent), n * (200 - percent) / percent)
-        overlap = F.size(F.array_intersect(mine, F.array(*map(F.lit, grams))))
-        return F.when(near, 2.0 * overlap / (size + n)).otherwise(0.0)
-
-    def closest(mine: Column) -> Column:
-        scores = [F.struct(dice(mine, grams).alias("dice"), F.lit(name).alias("license")) for name, grams in known]
-        return F.when(F.size(mine).between(least, most), F.greatest(*scores))
-
-    # Repeated bigrams only shrink a set, so the lower bound holds for words too.
-    scored = lambda unit: let(normal_words(unit), lambda w: F.when(F.size(w) > least, let(bigrams(w), closest)))
-    matches = F.transform(units, lambda unit: F.struct(scored(unit).alias("best"), unit.alias("notice")))
-    matches = F.filter(matches, lambda m: m["best"]["dice"] * 100 >= percent)
-    best = docs.select("doc_id", F.explode(matches).alias("m")).select("doc_id", "m.best", "m.notice")
-    top = F.min(F.struct((-F.col("best.dice")).alias("rank"), "notice")).alias("top")
-    found = best.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.count("*").alias("n_notices"), top)
-    return found.select("doc_id", "license", (-F.col("top.rank")).alias("dice"), "n_notices", "top.notice")
+    telling = sorted(set().union(*(telling_words(words, percent) for _, _, words in known)))
+    hint = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(telling) + r")(?![\p{L}\p{N}])"
+    every = sorted({g for _, grams, _ in known for g in grams})
+
+    def windows(mine: Column, start: Column, name: str, grams: list[int]) -> Column:
+        """The best run of bigrams from ``start``, if any can be similar enough."""
+        n, notice = len(grams), F.array(*map(F.lit, grams))
+        shared = lambda run: F.size(F.array_intersect(run, notice))
+
+        def scored(run: Column, size: Column) -> Column:
+            same = shared(run)
+            return F.struct((-2.0 * same / (F.size(F.array_distinct(run)) + n)).alias("rank"), size.alias("size"), (-same).alias("shared"))
+
+        def longest(run: Column) -> Column:
+            sizes = lambda most: F.transform(F.sequence(most, F.size(run)), lambda k: let(F.slice(run, 1, k), lambda r: scored(r, k)))
+            return let(shared(run), lambda most: F.when(200.0 * most / (most + n) >= percent, F.array_min(sizes(most))))
+
+        def match(best: Column) -> Column:
+            fields = [best["shared"].alias("shared"), best["rank"].alias("rank"), start.alias("start"), best["size"].alias("size")]
+            return F.when(best["rank"] * -100 >= percent, F.struct(*fields, F.lit(name).alias("license")))
+
+        run = F.slice(mine, start + 1, n * (200 - percent) // percent + 1)
+        return F.when(F.get(mine, start).isin(grams), let(let(run, longest), match))
+
+    def apart(matches: Column) -> Column:
+        """The best of the matches that overlap."""
+        meets = lambda a, b: (a["start"] <= b["start"] + b["size"]) & (b["start"] <= a["start"] + a["size"])
+        add = lambda kept, m: F.when(F.exists(kept, lambda k: meets(k, m)), kept).otherwise(F.concat(kept, F.array(m)))
+        return F.aggregate(F.array_sort(matches), F.filter(matches, lambda m: F.lit(False)), add)
+
+    def found(mine: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(mine)), lambda k: F.get(mine, k).isin(every))
+        each = F.flatten(F.transform(starts, lambda k: F.array(*[windows(mine, k, name, grams) for name, grams, _ in known])))
+        return let(F.filter(each, lambda m: m.isNotNull()), apart)
+
+    def notices_in(parts: Column, words: Column, at: Column) -> Column:
+        def notice(m: Column) -> Column:
+            first, last = F.get(at, m["start"]), F.get(at, m["start"] + m["size"])
+            text = F.array_join(F.slice(parts, first + 1, last - first + 1), "")
+            text = F.rtrim(F.regexp_replace(text, r"\n[^\p{L}\p{N}]*$", ""))
+            return F.struct(m["rank"].alias("rank"), text.alias("notice"), m["license"].alias("license"))
+
+        return F.transform(let(bigrams(words, at), found), notice)
+
+    in_text = let(parts(F.col("text")), lambda p: let(normal_words(p), lambda w: let(places(w), lambda at: notices_in(p, w, at))))
+    matches = docs.where(F.col("text").rlike(hint)).select("doc_id", F.explode(in_text).alias("m")).select("doc_id", "m.*")
+    top = F.min(F.struct("rank", "notice")).alias("top")
+    best = matches.groupBy("doc_id", "license").agg(F.count("*").alias("n_notices"), top)
+    return best.select("doc_id", "license", (-F.col("top.rank")).alias("dice"), "n_notices", "top.notice")
 
 
 def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,20 @@ def test_license_notices(docs, none):
     assert license_scan.license_scan(none).count() == 0
 
 
+def test_license_notices_inside_lines_and_across_them(spark):
+    texts = [
+        "Copyright (c) 2024 Jane Doe. Released under the MIT License.",
+        "Some text\nreleased under\nthe MIT\nLicense. More text follows here\nand here.",
+        "/*\n * A module.\n * Licensed under the Apache\n * License, Version 2.0.\n * Written in 2024.\n */",
+        "Released under the MIT License. Released under the MIT License.",
+        "The license is under the table.",
+    ]  # names and notices are made up for the test
+    found = license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {(r["doc_id"], r["license"], r["n_notices"]) for r in found}
+    assert got == {(0, "MIT", 1), (1, "MIT", 1), (2, "Apache-2.0", 1), (3, "MIT", 2)}
+    assert {r["notice"] for r in found if r["doc_id"] == 0} == {"Released under the MIT License."}
+
+
 def test_longest_rule_decides_a_url(spark):
     urls = {
         "http://WWW.Example.com/en/a": "www.example.com/en/", "https://x.example.com/en/?q=1": "example.com/en/",
