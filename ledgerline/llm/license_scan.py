@@ -13,25 +13,34 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.quality_rules import let
 
-#: Notices as authors put them into files and pages, by SPDX name.
+#: Notices as authors put them into files and pages, by SPDX name or by family; see ``full_name``.
 NOTICES: list[tuple[str, str]] = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache", "Licensed under the Apache License, Version 2.0."),
+    ("Apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("GPL", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL", "Licensed under the GNU General Public License, version 3."),
+    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY", "Licensed under CC BY 4.0."),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
+#: Families whose notices name a version, and words that tell their members apart. These words
+#: aren't compared, so that every member is found, but read from the text found.
+VERSIONED = ["Apache", "CC-BY", "GPL", "MPL"]
+VARIANTS = (
+    "affero lesser library noncommercial non commercial sharealike share alike noderivatives noderivs no derivatives derivs "
+    "nc nd sa international unported generic v v1 v2 v3 v4 0 1 2 3 4 5"
+).split()
+
 #: Words that most texts hold; the search for texts worth a look does without them.
 COMMON = set("a all and any are be by for from in is it may not of on or that the this to under with work you your".split())
 
@@ -48,7 +57,7 @@ def normal_words(parts: Column) -> Column:
 
 def places(words: Column) -> Column:
     """Where the words stand that are compared."""
-    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda k: F.get(words, k) != "")
+    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda k: ~F.get(words, k).isin("", *VARIANTS))
 
 
 def bigrams(words: Column, places: Column) -> Column:
@@ -57,6 +66,27 @@ def bigrams(words: Column, places: Column) -> Column:
     return F.transform(firsts, lambda p, k: F.xxhash64(F.get(words, p), F.get(words, F.get(places, k + 1))))
 
 
+def full_name(family: Column, notice: Column) -> Column:
+    """The SPDX name of a family's member, by the version, variant or clauses in ``notice``.
+
+    A notice that names no version gives a name without one."""
+    says = lambda pattern: notice.rlike("(?i)" + pattern)
+    add = lambda pattern, text: F.when(says(pattern), text).otherwise("")
+    number = r"(?i)(?:(?<!\p{L})v(?:ersion)?[^\p{L}\p{N}]*|\p{L}[\s-]+)([0-9]+)(?:\.([0-9]+))?"
+    major, minor = F.regexp_extract(notice, number, 1), F.regexp_extract(notice, number, 2)
+    version = F.when(major == "", "").otherwise(F.concat(F.lit("-"), major, F.lit("."), F.when(minor == "", "0").otherwise(minor)))
+    kind = F.when(says("affero"), "AGPL").when(says("lesser|library"), "LGPL").otherwise("GPL")
+    terms = [add(r"non-?\s*commercial|\bnc\b", "-NC"), add(r"share-?\s*alike|\bsa\b", "-SA"), add(r"no-?\s*deriv|\bnd\b", "-ND")]
+    clauses = F.when(says("advertising materials"), "BSD-4-Clause").when(says("endorse"), "BSD-3-Clause")
+    return (
+        F.when(family == "GPL", F.concat(kind, version))
+        .when(family == "CC-BY", F.concat(family, *terms, version))
+        .when(family == "BSD", clauses.when(says("binary form must"), "BSD-2-Clause").otherwise("BSD"))
+        .when(family.isin(VERSIONED), F.concat(family, version))
+        .otherwise(family)
+    )
+
+
 def known_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> list[tuple[str, list[int], list[str]]]:
     """Each notice's name, distinct bigrams and compared words."""
     frame = spark.createDataFrame(notices, "name string, notice string").withColumn("w", normal_words(parts(F.col("notice"))))
@@ -124,6 +154,9 @@ def license_scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, perc
     def notices_in(parts: Column, words: Column, at: Column) -> Column:
         def notice(m: Column) -> Column:
             first, last = F.get(at, m["start"]), F.get(at, m["start"] + m["size"])
+            # The version may follow the last word compared.
+            after = F.coalesce(F.get(at, m["start"] + m["size"] + 1), F.size(words)) - 1
+            last = F.when(m["license"].isin(VERSIONED), after).otherwise(last)
             text = F.array_join(F.slice(parts, first + 1, last - first + 1), "")
             text = F.rtrim(F.regexp_replace(text, r"\n[^\p{L}\p{N}]*$", ""))
             return F.struct(m["rank"].alias("rank"), text.alias("notice"), m["license"].alias("license"))
@@ -132,6 +165,7 @@ def license_scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, perc
 
     in_text = let(parts(F.col("text")), lambda p: let(normal_words(p), lambda w: let(places(w), lambda at: notices_in(p, w, at))))
     matches = docs.where(F.col("text").rlike(hint)).select("doc_id", F.explode(in_text).alias("m")).select("doc_id", "m.*")
+    matches = matches.withColumn("license", full_name(F.col("license"), F.col("notice")))
     top = F.min(F.struct("rank", "notice")).alias("top")
     best = matches.groupBy("doc_id", "license").agg(F.count("*").alias("n_notices"), top)
     return best.select("doc_id", "license", (-F.col("top.rank")).alias("dice"), "n_notices", "top.notice")

@@ -182,6 +182,23 @@ def test_license_notices_inside_lines_and_across_them(spark):
     assert {r["notice"] for r in found if r["doc_id"] == 0} == {"Released under the MIT License."}
 
 
+def test_licenses_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons {} License."
+    bsd = [text for name, text in license_scan.NOTICES if name == "BSD"]
+    texts = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.\n2. Usage",
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "LGPL-2.1": "It is licensed under the GNU Lesser General Public License, version 2.1.",
+        "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "CC-BY-4.0": cc.format("Attribution 4.0 International"), "CC-BY-SA-4.0": cc.format("Attribution-ShareAlike 4.0 International"),
+        "CC-BY-NC-ND-3.0": cc.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"), "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.", "BSD": bsd[0], "BSD-2-Clause": bsd[1], "BSD-3-Clause": bsd[2],
+    }
+    found = license_scan.license_scan(spark.createDataFrame([(k, t) for k, t in enumerate(texts.values())], "doc_id long, text string"))
+    assert [r["license"] for r in found.orderBy("doc_id").collect()] == list(texts)
+
+
 def test_longest_rule_decides_a_url(spark):
     urls = {
         "http://WWW.Example.com/en/a": "www.example.com/en/", "https://x.example.com/en/?q=1": "example.com/en/",
