@@ -9,6 +9,7 @@ the item in a few sampled places. The edit distance of those that do is computed
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Items sent to the executors at once; larger benchmarks take several passes over the texts.
 BLOCK_ITEMS = 20_000
-#: Items with fewer words are common phrases and aren't searched.
+#: Items with fewer words are found only as they are written, but for case and white space.
 MIN_WORDS = 5
 #: Places that must agree, and repetitions: with a third of all places equal, 99 of 100 windows pass.
 SAMPLED, REPETITIONS = 2, 40
@@ -28,11 +29,27 @@ SAMPLED, REPETITIONS = 2, 40
 GROUP_CHARS, WINDOWS = 1 << 20, 4096
 
 MARKS = bytes.maketrans(rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""", b" " * 32)
+#: Characters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Chinese, Japanese), and their marks.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def normal_words(text: str) -> list[bytes]:
-    """Lower-case words; ASCII punctuation counts as white space."""
-    return text.lower().encode().translate(MARKS).split()
+    """Lower-case words; punctuation of ASCII and East Asian scripts counts as white space.
+
+    In scripts without spaces each character is a word."""
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
+    return text.encode().translate(MARKS).split()
+
+
+def as_written(text: str) -> re.Pattern:
+    """Finds ``text`` in lower-case texts, without the marks around it and whatever its white space."""
+    text = re.sub(r"^[\W_]+|[\W_]+$", "", text.lower())
+    edge = lambda char, pattern: "" if UNSPACED.match(char) else pattern
+    inner = r"\s+".join(map(re.escape, text.split()))
+    return re.compile(edge(text[:1], r"(?<![^\W_])") + inner + edge(text[-1:], r"(?![^\W_])"))
 
 
 def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -51,6 +68,7 @@ class Items:
 
     names: list
     words: list[list[bytes]]
+    short: dict[int, str]
     percent: int
     vocabulary: dict = field(init=False)
 
@@ -58,7 +76,8 @@ class Items:
         self.vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for ws in self.words for w in ws), 1)}
         self.ids = [np.array([self.vocabulary[w] for w in ws]) for ws in self.words]
         self.size = np.array([len(x) for x in self.ids])
-        self.edits = self.size * (100 - self.percent) // 100
+        self.edits = np.where(self.size < MIN_WORDS, 0, self.size * (100 - self.percent) // 100)
+        self.patterns = {k: as_written(text) for k, text in self.short.items()}
         # The longest run of words that must survive, at most three; its hash, item and place.
         run = np.minimum(3, -(-(self.size - self.edits) // (self.edits + 1)))
         self.anchors = {}
@@ -118,6 +137,11 @@ class Items:
             start = np.repeat(here, count) - places[which]
             owner = np.searchsorted(first, np.repeat(here, count), "right") - 1
             windows = np.unique(np.stack([owner, items[which], start]), axis=1)
+            short = self.size[windows[1]] < MIN_WORDS
+            for k, i in np.unique(windows[:2, short], axis=1).T.tolist():
+                if self.patterns[i].search(texts[k].lower()):
+                    found[k][i] = 0
+            windows = windows[:, ~short]
             for k in range(0, windows.shape[1], WINDOWS):
                 self._verify(ids, first, *windows[:, k : k + WINDOWS], found)
         return found
@@ -152,17 +176,19 @@ def groups_of_texts(texts: pa.Array) -> Iterator[list[str | None]]:
 
 def item_blocks(benchmark: DataFrame, percent: int) -> Iterator[Items]:
     """The items of ``benchmark(item_id, text)``, ``BLOCK_ITEMS`` at a time."""
-    names, words = [], []
+    names, words, short = [], [], {}
     for row in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         ws = normal_words(row["text"])
-        if len(ws) >= MIN_WORDS:
+        if ws:
+            if len(ws) < MIN_WORDS:
+                short[len(names)] = row["text"]
             names.append(row["item_id"])
             words.append(ws)
         if len(names) == BLOCK_ITEMS:
-            yield Items(names, words, percent)
-            names, words = [], []
+            yield Items(names, words, short, percent)
+            names, words, short = [], [], {}
     if names:
-        yield Items(names, words, percent)
+        yield Items(names, words, short, percent)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
@@ -170,7 +196,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     ``percent`` of 100 words unedited: ``doc_id, item_id, edits``.
 
     One row per input row and item. Null and empty texts hold nothing; items under
-    ``MIN_WORDS`` words aren't searched."""
+    ``MIN_WORDS`` words are found only unedited, and those without a word never."""
     schema = "doc_id long, item_id long, edits int"
     result = docs.sparkSession.createDataFrame([], schema)
     for items in item_blocks(benchmark, percent):
