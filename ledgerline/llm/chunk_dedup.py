@@ -2,8 +2,8 @@
 
 A gear rolling hash runs over each text. Chunks end between words where the hash is
 highest among its neighbours, so boundaries depend on the nearby text alone and come
-back after an insertion. Equal chunks have equal digests. A run of chunks that all
-occurred before, in an earlier text or further up, is a repeated passage.
+back after an insertion. Equal chunks have equal digests. A run of chunks that another
+text has too, each together with the next, is a repeated passage.
 """
 
 from __future__ import annotations
@@ -57,29 +57,32 @@ def boundaries(text: np.ndarray) -> np.ndarray:
 
 
 def chunks(rows: DataFrame) -> DataFrame:
-    """Chunks of ``rows(row, text)`` with their places and byte offsets."""
+    """Chunks of ``rows(row, text)`` with their places and byte offsets; ``pair`` stands for a chunk and the next."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            edges, digests = [], []
+            edges, digests, pairs = [], [], []
             for text in batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist():
                 edges.append(boundaries(np.frombuffer(text, np.uint8)) if text else np.array([0]))
                 cuts = edges[-1].tolist()
                 digests += [xxh3_64_intdigest(text[a:b]) for a, b in zip(cuts, cuts[1:])]
+                mine = np.array(digests[len(digests) - len(cuts) + 1 :], np.uint64)
+                pairs.append(mine * np.uint64(0x9E3779B97F4A7C15) + np.append(mine[1:], np.uint64(0))[: len(mine)])
             sizes = [len(e) - 1 for e in edges]
             whole = lambda parts: pa.array(np.concatenate([*parts, np.empty(0)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["row"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
                     pa.array(np.array(digests, np.uint64).view(np.int64)),
+                    pa.array(np.concatenate([*pairs, np.empty(0, np.uint64)]).view(np.int64)),
                     whole(map(np.arange, sizes)),
                     whole(e[:-1] for e in edges),
                     whole(e[1:] for e in edges),
                 ],
-                ["row", "digest", "place", "start", "end"],
+                ["row", "digest", "pair", "place", "start", "end"],
             )
 
-    return rows.select("row", "text").mapInArrow(cut, "row long, digest long, place int, start int, end int")
+    return rows.select("row", "text").mapInArrow(cut, "row long, digest long, pair long, place int, start int, end int")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -90,12 +93,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that another row has too: ``row, start, end, sources``.
 
-    The row with the smallest key keeps a chunk, and the others point to it."""
+    The row with the smallest key keeps a chunk, and the others point to it. A passage goes on
+    from one chunk to the next only where an earlier row has both together."""
     pieces = chunks(_keyed(docs)).repartition("digest")
     shared = pieces.groupBy("digest").agg(F.min("row").alias("source"), F.max("row").alias("last")).where("source <> last")
-    repeats = pieces.join(shared.drop("last"), "digest").where("row <> source").dropDuplicates(["row", "place"])
+    common = pieces.join(shared.drop("last"), "digest")
+    pairs = common.groupBy("pair").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first <> last")
+    repeats = common.where("row <> source").dropDuplicates(["row", "place"]).join(pairs.drop("last"), "pair", "left")
     in_order = Window.partitionBy("row").orderBy("place")
-    runs = repeats.withColumn("run", F.col("place") - F.row_number().over(in_order)).groupBy("row", "run")
+    goes_on = (F.lag("place").over(in_order) == F.col("place") - 1) & (F.lag("first").over(in_order) < F.col("row"))
+    runs = repeats.withColumn("begins", F.when(goes_on, 0).otherwise(1))
+    runs = runs.withColumn("run", F.sum("begins").over(in_order)).groupBy("row", "run")
     spans = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("source").alias("sources"))
     return spans.where(F.col("end") - F.col("start") >= MIN_BYTES).drop("run")
 
