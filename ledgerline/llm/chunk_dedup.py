@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ledgerline.llm.batches import small_parts
 from ledgerline.llm.paths import stored
 
 #: Bytes on either side over which a boundary's hash is the highest; chunks have about twice as many.
@@ -60,7 +61,7 @@ def chunks(rows: DataFrame) -> DataFrame:
     """Chunks of ``rows(row, text)`` with their places and byte offsets; ``pair`` stands for a chunk and the next."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             edges, digests, pairs = [], [], []
             for text in batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist():
                 edges.append(boundaries(np.frombuffer(text, np.uint8)) if text else np.array([0]))

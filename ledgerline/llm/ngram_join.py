@@ -3,14 +3,17 @@
 The n-grams of all texts have one global order, that of their hashes. It is cut
 into fragments (vertical partitioning), so that a text becomes a row of segments.
 
-1. Two similar texts differ in few n-grams. With one fragment more than they may
-   differ in, at least one segment is equal. Texts that share no whole segment with
-   a different text have no link, and leave here: this is most of a corpus.
+1. Two similar texts differ in few n-grams, so they share several of their first ones in
+   that order. Texts of which too few first n-grams occur in any other text have no
+   link, and leave here: this is most of a corpus.
 2. Among the others, n-grams are ordered by how many texts hold them. Linked texts
    share one of their first, rarest n-grams, at a place that leaves enough after it.
 3. The partial overlaps of such candidates are counted fragment by fragment and
    summed per pair, which gives the exact similarity.
 
+N-grams that very many texts hold are known from a sample. It is certain that they are
+shared, so their rows are spread over all tasks instead of being gathered to be counted.
+
 Texts with the same n-grams are one node from the start. Each rare n-gram first
 offers only its most central text to the others; after that, only texts that are not
 yet connected are compared. So a group of many copies costs about one
@@ -28,11 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ledgerline.llm.batches import as_bytes, small_parts
 from ledgerline.llm.paths import stored
 from ledgerline.operators.graph import connected_components
 
-#: Texts are compared within bands of sizes, each reaching to this many times the size.
-BAND = 1.5
+#: Of this many n-grams one more must be shared among the first ones.
+SPARE = 10
+#: Texts in the sample that tells which n-grams are very common, and how many of them hold such a one.
+SAMPLE_TEXTS, COMMON = 4000, 8
 #: Bits of the map of texts that are looked at again (4 MB).
 MARKS = 1 << 25
 #: Fragments in which overlaps are counted, as a power of two.
@@ -61,57 +67,55 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     return np.unique(mixed(runs))
 
 
-def segment_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One number for each fragment, equal for texts that agree on the fragment.
-
-    There are as many fragments as keep at least one free of differences between
-    two texts of ``percent`` similarity. Smaller texts also sign for the next band."""
+def first_grams(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The first of a text's sorted n-grams. Two texts of ``percent`` similarity share at least
+    one of these, and one more for every ``SPARE`` n-grams of the smaller text."""
     n = len(grams)
-    band = lambda size: int(np.log(size) / np.log(BAND) + 1e-9)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)])
-    out = []
-    for b in range(band(n), band(n * 100 // percent + 1) + 1):
-        largest = int(BAND ** (b + 1)) + 1
-        differ = 2 * largest * (100 - percent) // (100 + percent) + 1
-        # Spare fragments make up for those that hold nothing in both texts.
-        spare = 2 + int(1.3 * differ * np.exp(-(BAND**b) * percent / 100 / differ))
-        k = differ + spare
-        fragment = ((grams >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)
-        edge = np.searchsorted(fragment, np.arange(k + 1, dtype=np.uint64))
-        signed = mixed(mixed(sums[edge[1:]] - sums[edge[:-1]]) + np.arange(k, dtype=np.uint64) * MIX + np.uint64(b))
-        filled = edge[1:] > edge[:-1]
-        # With more empty fragments than spare ones, these must be signed for too.
-        out.append(signed[filled] if k - filled.sum() <= spare else signed)
-    return np.concatenate(out)
-
-
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return grams[: n - -(-n * percent // 100) + max(1, n // SPARE)]
 
 
 def text_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row its set's size, id and signatures; copies within a task sign once."""
+    """Per row its set's size, id and first n-grams; copies within a task give these once."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signed = set()
-        for batch in batches:
-            sizes, ids, signatures = [], [], []
-            for text in _texts(batch):
+        seen = set()
+        for batch in small_parts(batches):
+            sizes, ids, first = [], [], []
+            for text in as_bytes(batch["text"]):
                 grams = shingles(text, width)
                 set_id = xxh3_64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None
-                new = len(grams) and set_id not in signed
-                signed.add(set_id)
+                new = len(grams) and set_id not in seen
+                seen.add(set_id)
                 sizes.append(len(grams))
                 ids.append(set_id)
-                signatures.append(segment_signatures(grams, percent).view(np.int64) if new else None)
-            columns = [
-                batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.list_(pa.int64()))
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "signatures"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, set_id long, signatures array<long>"
-    )
+                first.append(first_grams(grams, percent).view(np.int64) if new else None)
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "first"])
+
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, set_id long, first array<long>")
+
+
+def spread(grams: DataFrame, texts: int) -> DataFrame:
+    """``grams(set_id, gram)`` with ``seen``, the number of sampled texts that hold a very common n-gram
+    (else null), and ``key``, which gathers the rows of any other n-gram but scatters those."""
+    sampled = grams.where(F.pmod(F.xxhash64("set_id"), F.lit(max(1, texts // SAMPLE_TEXTS))) == 0)
+    common = sampled.groupBy("gram").agg(F.approx_count_distinct("set_id").alias("seen")).where(F.col("seen") > COMMON)
+    key = F.when(F.col("seen").isNull(), F.col("gram")).otherwise(F.xxhash64("set_id"))
+    return grams.join(F.broadcast(common), "gram", "left").withColumn("key", key)
+
+
+def close_sets(sets: DataFrame, texts: int, percent: int) -> DataFrame:
+    """The ``set_id`` of the texts that share enough of their first n-grams with others to have a link."""
+    n = F.col("n_shingles")
+    least = F.ceil(n * percent / 100)
+    rows = sets.where("first is not null").select("set_id", "n_shingles", F.explode("first").alias("gram"))
+    alike = Window.partitionBy("key")
+    shared = F.col("seen").isNotNull() | (F.min("set_id").over(alike) != F.max("set_id").over(alike))
+    hits = spread(rows, texts).select("set_id", "n_shingles", shared.cast("int").alias("hit")).groupBy("set_id", "n_shingles")
+    # The first n-grams are there once for each task that saw the text.
+    times = F.count("*") / (n - least + F.greatest(F.lit(1), F.floor(n / SPARE)))
+    enough = F.sum("hit") >= F.greatest(F.lit(1), F.floor(least / SPARE)) * times
+    return hits.agg(enough.alias("enough")).where("enough").select("set_id")
 
 
 def _mark(doc_id: str) -> Column:
@@ -134,10 +138,10 @@ def segments(docs: DataFrame, width: int, marks: Broadcast) -> DataFrame:
     """Per marked text and fragment its n-grams there: ``set_id, n, fragment, grams``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             place = batch["place"].to_numpy()
             wanted = (marks.value[place >> 5] >> (place & 31)) & 1 > 0
-            for text in _texts(batch.filter(pa.array(wanted))):
+            for text in as_bytes(batch.filter(pa.array(wanted))["text"]):
                 grams = shingles(text, width)
                 edge = np.searchsorted(grams >> np.uint64(64 - FRAGMENT_BITS), np.arange((1 << FRAGMENT_BITS) + 1, dtype=np.uint64))
                 parts = [k for k in range(1 << FRAGMENT_BITS) if edge[k] < edge[k + 1]]
@@ -174,17 +178,18 @@ def linked_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
 def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect every group of similar sets: ``src, dst``."""
-    signed = sets.where("signatures is not null").select("set_id", F.explode("signatures").alias("signature"))
-    alike = Window.partitionBy("signature")
-    signed = signed.select("set_id", F.min("set_id").over(alike).alias("a"), F.max("set_id").over(alike).alias("b"))
-    close = signed.where("a <> b").select("set_id").distinct()
+    texts = sets.where("first is not null").count()
+    close = close_sets(sets, texts, percent)
     one_each = sets.join(close, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    one_each = stored(one_each, "ngram-close")
     marks = docs.sparkSession.sparkContext.broadcast(marked(one_each))
     # A text may be there twice, if a copy was marked by chance.
     parts = stored(segments(docs, width, marks), "ngram-segments")
 
     grams = parts.select("set_id", "n", F.explode("grams").alias("gram"))
-    common = grams.withColumn("texts", F.count("*").over(Window.partitionBy("gram"))).where("texts > 1")
+    # Any order that all texts keep will do, so an estimate is enough for the very common ones.
+    counted = F.when(F.col("seen").isNull(), F.count("*").over(Window.partitionBy("key"))).otherwise(F.col("seen") * texts)
+    common = spread(grams, one_each.count()).select("set_id", "n", "gram", counted.alias("texts")).where("texts > 1")
     by_rarity = F.sort_array(F.collect_set(F.struct("texts", "gram")))
     first = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
     ranked = (
@@ -227,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(text_sets(docs, width, percent), "ngram-sets")
     groups = _groups(_linked_sets(docs, sets, width, percent))
-    labelled = sets.drop("signatures").join(groups, "set_id", "left")
+    labelled = sets.drop("first").join(groups, "set_id", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "set_id")), "ngram-groups")
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     named = labelled.join(smallest, "label", "left")
@@ -239,8 +244,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``doc_id`` (then the smallest set id). Rows without words are kept."""
 
     def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [xxh3_64_intdigest(g.tobytes()) - (1 << 63) if len(g) else None for g in (shingles(t, width) for t in _texts(batch))]
+        for batch in small_parts(batches):
+            ids = [xxh3_64_intdigest(g.tobytes()) - (1 << 63) if len(g) else None for g in (shingles(t, width) for t in as_bytes(batch["text"]))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64())], [*batch.schema.names, SET])
 
     groups = near_duplicate_groups(docs, width, percent)

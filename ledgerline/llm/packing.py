@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import small_parts
 from ledgerline.llm.paths import stored, tokenizer_file
 from ledgerline.llm.token_encoder import encoder
 
@@ -79,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(tokenizer)
-        for batch in batches:
+        for batch in small_parts(batches):
             counts, sums = [], []
             for text in batch["text"]:
                 ids = enc.encode(text.as_py()) + end
