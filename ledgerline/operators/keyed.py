@@ -125,6 +125,34 @@ def number_in_order(
     return numbered.drop("__part", "__offset", "__local")
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
+    """Add to each row, in ``order``, its ``position`` (1..n), the sum of ``value`` over the rows
+    before it (``before``) and over all rows (``total``); nulls count as 0.
+
+    Distributed like ``number_in_order``: ranges of the order are summed apart, and only one
+    row per partition goes to a single task. ``order`` must leave no ties."""
+    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    amount = F.coalesce(col(value), F.lit(0))
+    parts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.sum(amount).alias("__sum"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "__part",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__rows"),
+        F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__start"),
+        F.sum("__sum").over(Window.partitionBy()).alias("total"),
+    )
+    mine = Window.partitionBy("__part").orderBy(*order)
+    local = ranged.withColumn("__local", F.row_number().over(mine)).withColumn(
+        "__inner", F.coalesce(F.sum(amount).over(mine.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    return local.join(F.broadcast(parts), "__part").select(
+        *[local[f"`{c}`"] for c in df.columns],
+        (col("__rows") + col("__local")).alias("position"),
+        (col("__start") + col("__inner")).alias("before"),
+        "total",
+    )
+
+
 def surrogate_keys(existing: DataFrame, names: DataFrame, name_column: str, id_column: str) -> DataFrame:
     """New dimension members with integer ids above the stored maximum, in
     ascending code-point order of the name. Stored ids never change.

@@ -64,9 +64,9 @@ def normalize_orders(report: DataFrame) -> DataFrame:
     )
 
 
-def normalize_sales(sale_rows: DataFrame) -> DataFrame:
-    """Current sale records: per srid the latest fetch; the cost counts as sold
-    only when a sale date exists."""
+def current_sales(sale_rows: DataFrame) -> DataFrame:
+    """Current sale records with the time of their fetch: per srid the latest one; the
+    cost counts as sold only when a sale date exists."""
     sale_date = F.to_date(col("sale_date"))
     rows = sale_rows.select(
         "srid",
@@ -79,7 +79,12 @@ def normalize_sales(sale_rows: DataFrame) -> DataFrame:
         masked_amount(sale_date, col("order_cost")).alias("sale_cost"),
         "fetched_at",
     )
-    return latest_per_key(rows, ["srid"], "fetched_at", SALE_COLUMNS).select(*SALE_COLUMNS)
+    return latest_per_key(rows, ["srid"], "fetched_at", SALE_COLUMNS)
+
+
+def normalize_sales(sale_rows: DataFrame) -> DataFrame:
+    """Current sale records (see ``current_sales``)."""
+    return current_sales(sale_rows).select(*SALE_COLUMNS)
 
 
 def normalize_catalog(catalog: DataFrame, use_barcodes: bool = True) -> DataFrame:
@@ -385,7 +390,7 @@ def run_unmatched_sku_backlog(spark, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_ORDERS_CTE = """
+ORDERS_CTE = """
 orders AS (
   SELECT project_name, product_id, order_date, orders_amount, orders_revenue, sales_amount, sales_revenue,
          channel_shortname FROM (
@@ -436,29 +441,29 @@ sales_gated AS (
 )
 """
 
-WB_ORDERS_NORMALIZE_SQL = "WITH " + _ORDERS_CTE + " SELECT * FROM orders"
-WB_SALES_NORMALIZE_SQL = "WITH " + _ORDERS_CTE + " SELECT * FROM sales"
-WB_CATALOG_NORMALIZE_SQL = "WITH " + _ORDERS_CTE + " SELECT * FROM catalog"
-WB_ORDERS_ENRICH_SQL = "WITH " + _ORDERS_CTE + " SELECT * FROM enriched"
-WB_SALES_DAILY_SQL = "WITH " + _ORDERS_CTE + " SELECT * FROM daily"
-WB_ORDERS_LOAD_SQL = "WITH " + _ORDERS_CTE + """
+WB_ORDERS_NORMALIZE_SQL = "WITH " + ORDERS_CTE + " SELECT * FROM orders"
+WB_SALES_NORMALIZE_SQL = "WITH " + ORDERS_CTE + " SELECT * FROM sales"
+WB_CATALOG_NORMALIZE_SQL = "WITH " + ORDERS_CTE + " SELECT * FROM catalog"
+WB_ORDERS_ENRICH_SQL = "WITH " + ORDERS_CTE + " SELECT * FROM enriched"
+WB_SALES_DAILY_SQL = "WITH " + ORDERS_CTE + " SELECT * FROM daily"
+WB_ORDERS_LOAD_SQL = "WITH " + ORDERS_CTE + """
 SELECT order_date, product_sku, product_name, project_name, channel_shortname, orders_amount, orders_revenue,
        sales_amount, sales_revenue, true FROM matched WHERE project_name NOT IN (SELECT project_name FROM gated)
 """
-WB_SALES_LOAD_SQL = "WITH " + _ORDERS_CTE + """
+WB_SALES_LOAD_SQL = "WITH " + ORDERS_CTE + """
 SELECT sale_date, product_sku, product_name, project_name, channel_shortname, sales_amount, sales_revenue, true
 FROM daily WHERE project_name NOT IN (SELECT project_name FROM sales_gated)
 """
-WB_ORDERS_REPORT_SQL = "WITH " + _ORDERS_CTE + """
+WB_ORDERS_REPORT_SQL = "WITH " + ORDERS_CTE + """
 SELECT project_name, order_date, product_sku, orders_amount, orders_revenue, sales_amount, sales_revenue FROM matched
 """
-WB_UNKNOWN_SKUS_SQL = "WITH " + _ORDERS_CTE + """
+WB_UNKNOWN_SKUS_SQL = "WITH " + ORDERS_CTE + """
 SELECT m.project_name, m.order_date, m.product_sku, m.product_name, m.orders_amount, m.orders_revenue,
        m.sales_amount, m.sales_revenue
 FROM matched m WHERE m.project_name NOT IN (SELECT project_name FROM gated)
   AND NOT EXISTS (SELECT 1 FROM master s WHERE s.project_name = m.project_name AND s.product_sku = m.product_sku)
 """
-WB_DAILY_FEED_SQL = "WITH " + _ORDERS_CTE + """,
+WB_DAILY_FEED_SQL = "WITH " + ORDERS_CTE + """,
 projects AS (SELECT project AS project_name FROM wb_order_report UNION SELECT project FROM wb_sale_rows)
 SELECT p.project_name,
   (SELECT count(*) FROM matched m WHERE m.project_name = p.project_name
@@ -473,7 +478,7 @@ SELECT p.project_name,
      AND NOT EXISTS (SELECT 1 FROM master s WHERE s.project_name = m.project_name AND s.product_sku = m.product_sku))
 FROM projects p
 """
-WB_BUYOUT_RATE_SQL = "WITH " + _ORDERS_CTE + """
+WB_BUYOUT_RATE_SQL = "WITH " + ORDERS_CTE + """
 SELECT project_name, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
        CAST(coalesce(sum(orders_amount), 0) AS BIGINT) AS orders, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS b,
        CASE WHEN coalesce(sum(orders_amount), 0) > 0
@@ -483,7 +488,7 @@ FROM orders GROUP BY project_name, CAST(date_trunc('week', order_date) AS DATE)
 LOOKBACK_WINDOW_SQL = """
 SELECT * FROM wb_order_report WHERE dt >= TIMESTAMP '2024-11-16 00:00:00' AND dt < TIMESTAMP '2025-01-01 00:00:00'
 """
-UNMATCHED_SKU_BACKLOG_SQL = "WITH " + _ORDERS_CTE + """,
+UNMATCHED_SKU_BACKLOG_SQL = "WITH " + ORDERS_CTE + """,
 wb AS (
   SELECT 'WB' AS source, product_sku AS sku, order_date AS day FROM matched m
   WHERE NOT EXISTS (SELECT 1 FROM master s WHERE s.project_name = m.project_name AND s.product_sku = m.product_sku)

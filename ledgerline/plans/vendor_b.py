@@ -221,7 +221,7 @@ def run_marketplace_daily_by_channel(spark, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_PAGES_CTE = """
+PAGES_CTE = """
 latest AS (SELECT project, endpoint, max(fetched_at) AS fetched_at FROM ozon_pages GROUP BY project, endpoint),
 cat AS (
   SELECT CAST(r.sku AS VARCHAR) AS mp_id, r.barcode, r.offer_id AS mp_sku, r.name AS product_name, project FROM (
@@ -260,16 +260,16 @@ postings AS (
 )
 """
 
-OZON_CATALOG_NORMALIZE_SQL = "WITH " + _PAGES_CTE + " SELECT * FROM cat"
-OZON_STOCK_TOTALS_SQL = "WITH " + _PAGES_CTE + " SELECT * FROM stock"
-OZON_POSTINGS_UNION_SQL = "WITH " + _PAGES_CTE + " SELECT * FROM postings"
-OZON_FEED_SQL = "WITH " + _PAGES_CTE + """
+OZON_CATALOG_NORMALIZE_SQL = "WITH " + PAGES_CTE + " SELECT * FROM cat"
+OZON_STOCK_TOTALS_SQL = "WITH " + PAGES_CTE + " SELECT * FROM stock"
+OZON_POSTINGS_UNION_SQL = "WITH " + PAGES_CTE + " SELECT * FROM postings"
+OZON_FEED_SQL = "WITH " + PAGES_CTE + """
 SELECT p.project, (SELECT count(*) FROM cat c WHERE c.project = p.project),
        (SELECT count(*) FROM postings o WHERE o.project = p.project),
        (SELECT count(*) FROM stock s WHERE s.project = p.project)
 FROM (SELECT DISTINCT project FROM ozon_pages) p
 """
-OZON_STOCK_COVER_SQL = "WITH " + _PAGES_CTE + """,
+OZON_STOCK_COVER_SQL = "WITH " + PAGES_CTE + """,
 u AS (SELECT project, offer_id AS sku, sum(quantity) AS units FROM postings
       WHERE status IS DISTINCT FROM 'cancelled' GROUP BY project, offer_id)
 SELECT s.project, s.sku, s.amount, CAST(coalesce(u.units, 0) AS BIGINT) AS units_posted,
@@ -281,11 +281,11 @@ FROM stock s LEFT JOIN u ON s.project = u.project AND s.sku = u.sku
 
 def _marketplace_daily_sql():
     from ledgerline.plans.marts import MART_CTES_SQL
-    from ledgerline.plans.vendor_a import _ORDERS_CTE
+    from ledgerline.plans.vendor_a import ORDERS_CTE
     from ledgerline.plans.warehouse import WAREHOUSE_FROM_EMPTY_SQL
 
     return (
-        "WITH " + WAREHOUSE_FROM_EMPTY_SQL + MART_CTES_SQL + "," + _ORDERS_CTE + "," + _PAGES_CTE + """
+        "WITH " + WAREHOUSE_FROM_EMPTY_SQL + MART_CTES_SQL + "," + ORDERS_CTE + "," + PAGES_CTE + """
 SELECT day, channel, CAST(coalesce(sum(units), 0) AS DECIMAL(38,4)), CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,6))
 FROM (
   SELECT date AS day, 'marketplace' AS channel, units_sold AS units, revenue FROM mart_sales_overview

@@ -10,6 +10,8 @@ dimension when its measured size is under ``spark.sql.autoBroadcastJoinThreshold
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -240,11 +242,12 @@ def warehouse_in_memory(spark: SparkSession, staging: Staging) -> dict[str, Data
     return LazyWarehouse(spark, staging)
 
 
-def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) -> dict[str, int]:
+def append_new_rows(spark: SparkSession, staging: Staging, store: TableStore) -> None:
     """One incremental load into ``store``: dimensions first, each appended and
     read back before anything that needs its ids, then the facts. Rerunning on
     the same staging adds nothing: every step only appends keys not yet stored,
-    and the campaign fact appends only distinct rows not yet present."""
+    and the campaign fact appends only distinct rows not yet present. Tables that
+    don't need each other's ids are loaded at the same time."""
 
     def current(name: str) -> DataFrame:
         return store.read(name, DIMENSION_SCHEMAS.get(name) or FACT_SCHEMAS[name])
@@ -260,10 +263,12 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
         rows = store.read(name).where(col(PARTITION_COLUMN).isin(months)) if months else _empty(spark, name)
         return rows.select(*FACT_SCHEMAS[name].fieldNames())
 
-    steps = [
+    named_members = [
         ("dim_categories", lambda: new_categories(staging.retail, current("dim_categories"))),
         ("dim_regions", lambda: new_regions(staging.market, staging.retail, current("dim_regions"))),
         ("dim_payment_methods", lambda: new_payment_methods(staging.market, current("dim_payment_methods"))),
+    ]
+    others = [
         ("dim_products", lambda: new_products(staging.market, current("dim_categories"), current("dim_products"))),
         ("dim_stores", lambda: new_stores(staging.retail, current("dim_regions"), current("dim_stores"))),
         ("dim_campaigns", lambda: new_campaigns(staging.ads, current("dim_categories"), current("dim_campaigns"))),
@@ -292,7 +297,9 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
             lambda: new_advertising_rows_once(staging.ads, current("fact_advertising_campaigns")),
         ),
     ]
-    for name, build in steps:
+
+    def load(step: tuple[str, Callable[[], DataFrame]]) -> None:
+        name, build = step
         # A rerun computes an empty increment; appending it keeps the table as is.
         rows = build()
         if name in PARTITIONED_FACTS:
@@ -303,7 +310,16 @@ def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) ->
             store.append(name, rows, partition_by=[PARTITION_COLUMN])
         else:
             store.append(name, rows)
-    return {name: current(name).count() for name in WAREHOUSE_TABLES}
+
+    with ThreadPoolExecutor(len(others)) as pool:
+        for steps in (named_members, others):
+            list(pool.map(load, steps))
+
+
+def load_warehouse(spark: SparkSession, staging: Staging, store: TableStore) -> dict[str, int]:
+    """One incremental load into ``store``; returns the row count of each table afterwards."""
+    append_new_rows(spark, staging, store)
+    return {name: store.read(name).count() for name in WAREHOUSE_TABLES}
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -129,6 +129,11 @@ SHOP_SALES_BATCH = _schema(
 
 HR_FEED = _schema("endpoint string, account_id bigint, fetched_at timestamp_ntz, record string")
 
+HR_STATUS_LOG = _schema(
+    "applicant_id bigint, vacancy_id bigint, changed_at timestamp_ntz, type string, status string, "
+    "fetched_at timestamp_ntz"
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "retail_daily": RETAIL_DAILY,
     "market_orders": MARKET_ORDERS,
@@ -142,6 +147,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "stock_leftovers": STOCK_LEFTOVERS,
     "shop_sales_batch": SHOP_SALES_BATCH,
     "hr_feed": HR_FEED,
+    "hr_status_log": HR_STATUS_LOG,
 }
 
 # Staging tables hold their inputs unchanged, so they share the input schemas.

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "retail_daily", "market_orders", "ad_campaigns", "wb_order_report", "wb_sale_rows", "wb_catalog",
     "ozon_pages", "brand_products", "sku_bridge", "stock_leftovers", "shop_sales_batch", "hr_feed",
+    "hr_status_log",
 ]
 
 
