@@ -139,38 +139,45 @@ class ShopSalesJob:
     """The whole shop-chain job against a table store, resumable by batch.
 
     Tables: ``shop_sales`` (the target), ``shop_sales_rejects``, ``shop_sales_audit``
-    and ``shop_sales_progress`` (applied batch ids, written last). A run applies
-    only batches above the last applied one; a restart after a failure redoes
-    the pending batches, which is safe because the upsert replaces values and
-    the reject and audit rows of those batches are replaced, not appended."""
+    and ``shop_sales_progress`` (applied batch ids and the target's version after them, written
+    last). A run applies only batches above the last applied one, to the target as it was
+    after that. So a restart after a failure redoes the pending batches with the same audit; their
+    reject and audit rows are replaced, not appended twice."""
 
     def __init__(self, spark: SparkSession, store: TableStore):
         self.spark = spark
         self.store = store
 
-    def last_applied(self):
-        prog = self.store.read("shop_sales_progress", _schema("batch_id bigint"))
-        return prog.agg(F.max("batch_id")).collect()[0][0]
+    def upsert_sales(self, resolved: DataFrame, version: int = 0) -> int:
+        """Apply the batches of ``resolved`` to the target as of ``version``; returns the new version."""
+        target = self.store.read_as_of("shop_sales", version, _schema(TARGET_SCHEMA))
+        self.store.replace("shop_sales", rollup_upsert(target, resolved).checkpoint())
+        return self.store.versions("shop_sales")[-1]
+
+    def _replace_batches(self, name: str, rows: DataFrame, batches: DataFrame) -> None:
+        """Append ``rows``, without keeping what an interrupted run left for the same batches."""
+        kept = self.store.read(name, rows.schema).join(batches, "batch_id", "left_anti").select(*rows.columns)
+        self.store.replace(name, kept.unionByName(rows).checkpoint())
+
+    def log_rejects(self, log: DataFrame) -> None:
+        self._replace_batches("shop_sales_rejects", log, log.select("batch_id").distinct())
 
     def run(self, sales: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
-        last = self.last_applied()
+        progress = self.store.read("shop_sales_progress", _schema("batch_id bigint, target_version int"))
+        last, version = progress.agg(F.max("batch_id"), F.max("target_version")).first()
         pending = sales if last is None else sales.where(col("batch_id") > last)
         if pending.isEmpty():
             return self.store.read("shop_sales_audit", _schema(AUDIT_SCHEMA))
-        target = self.store.read("shop_sales", _schema(TARGET_SCHEMA))
         resolved, rejected = resolve_sku(pending, sku_crosswalk(bridge, products))
         resolved = resolved.checkpoint()
         log = unmatched_log(resolved, rejected)
+        target = self.store.read_as_of("shop_sales", version or 0, _schema(TARGET_SCHEMA))
         audit = batch_audit(pending, resolved, log, target).checkpoint()
         batches = audit.select("batch_id")
-        self.store.replace("shop_sales", rollup_upsert(target, resolved).checkpoint())
-        old_log = self.store.read("shop_sales_rejects", log.schema)
-        self.store.replace(
-            "shop_sales_rejects", old_log.join(batches, "batch_id", "left_anti").select(*LOG_COLUMNS).unionByName(log).checkpoint()
-        )
-        old_audit = self.store.read("shop_sales_audit", audit.schema)
-        self.store.replace("shop_sales_audit", old_audit.join(batches, "batch_id", "left_anti").unionByName(audit).checkpoint())
-        self.store.append("shop_sales_progress", batches)
+        written = self.upsert_sales(resolved, version or 0)
+        self.log_rejects(log)
+        self._replace_batches("shop_sales_audit", audit, batches)
+        self.store.append("shop_sales_progress", batches.withColumn("target_version", F.lit(written)))
         return self.store.read("shop_sales_audit")
 
 
@@ -219,28 +226,33 @@ def run_sales_resolve_sku(spark, data_dir: str) -> DataFrame:
     return resolve_sku(sales, sku_crosswalk(bridge, products))[0]
 
 
+def _job(spark) -> ShopSalesJob:
+    from ledgerline.session import fresh_location
+
+    return ShopSalesJob(spark, TableStore(spark, fresh_location(spark, "shop-sales")))
+
+
 def run_sales_rollup_upsert(spark, data_dir: str) -> DataFrame:
-    """Shop-chain sales rolled up and upserted batch by batch."""
+    """Roll up shop-chain sales and upsert them into the sales table."""
     sales, bridge, products = _inputs(spark, data_dir)
-    resolved, _ = resolve_sku(sales, sku_crosswalk(bridge, products))
-    empty = spark.createDataFrame([], TARGET_SCHEMA)
-    return rollup_upsert(empty, resolved)
+    job = _job(spark)
+    job.upsert_sales(resolve_sku(sales, sku_crosswalk(bridge, products))[0])
+    return job.store.read("shop_sales")
 
 
 def run_sales_unmatched_log(spark, data_dir: str) -> DataFrame:
-    """Shop-chain sales rows without a product or over-long, tagged."""
+    """Append shop-chain sales rows without a product, or over-long, to the rejects table."""
     sales, bridge, products = _inputs(spark, data_dir)
-    resolved, rejected = resolve_sku(sales, sku_crosswalk(bridge, products))
-    return unmatched_log(resolved, rejected)
+    job = _job(spark)
+    job.log_rejects(unmatched_log(*resolve_sku(sales, sku_crosswalk(bridge, products))))
+    return job.store.read("shop_sales_rejects")
 
 
 def run_shop_sales_consolidate(spark, data_dir: str) -> DataFrame:
     """Apply the first half of the batches, then resume with the rest, as a
     restarted job would; the audit covers every batch."""
-    from ledgerline.session import fresh_location
-
     sales, bridge, products = _inputs(spark, data_dir)
-    job = ShopSalesJob(spark, TableStore(spark, fresh_location(spark, "shop-sales")))
+    job = _job(spark)
     mid = sales.agg(F.percentile_approx("batch_id", 0.5)).collect()[0][0]
     if mid is not None:
         job.run(sales.where(col("batch_id") <= mid), bridge, products)

@@ -121,21 +121,28 @@ def apply_id_rule(df: DataFrame, id_cols) -> tuple[DataFrame, DataFrame]:
 
 
 def clean(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleaned rows, dropped rows) of one recruiting table."""
-    kept, dropped = apply_id_rule(rows, ID_COLUMNS[table])
-    return parse_time_columns(kept), dropped
+    """(cleaned rows, dropped rows) of one recruiting table: times first, over all rows, then ids."""
+    return apply_id_rule(parse_time_columns(rows), ID_COLUMNS[table])
+
+
+def times_as_text(df: DataFrame, columns) -> DataFrame:
+    """Time columns as text in one form, whether they were parsed or kept as landed;
+    text that isn't a time stays."""
+    text = lambda c: F.coalesce(local_wall_clock(col(c).cast("string")).cast("string"), col(c).cast("string"))
+    return df.select(*[text(c).alias(c) if c in columns else col(c) for c in df.columns])
 
 
 def upsert_latest(target: DataFrame, cleaned: DataFrame, table: str) -> DataFrame:
     """One row per key from the latest fetch (ties to the lowest other columns),
-    upserted into the target."""
+    upserted into the target. A time column that was parsed on one side only, because
+    some value of the other didn't read as a time, becomes text on both."""
     keys = TABLE_KEYS[table]
+    if target is not None:
+        mixed = [c for c in cleaned.columns if cleaned.schema[c].dataType != target.schema[c].dataType]
+        cleaned, target = times_as_text(cleaned, mixed), times_as_text(target, mixed)
     others = [c for c in cleaned.columns if c not in keys and c != "fetched_at"]
     latest = latest_per_key(cleaned, keys, "fetched_at", others)
-    if target is None:
-        return latest
-    aligned = latest.select(*[col(c).cast(target.schema[c].dataType) if c in target.columns else col(c) for c in latest.columns])
-    return upsert(target, aligned.select(*target.columns), keys)
+    return latest if target is None else upsert(target, latest, keys)
 
 
 def extractions(feed: DataFrame) -> dict[str, DataFrame]:
@@ -247,9 +254,12 @@ def run_hr_applicant_logs(spark, data_dir: str) -> DataFrame:
 
 
 def run_hr_clean_upsert(spark, data_dir: str) -> DataFrame:
-    """The vacancies table after cleaning and upserting into an empty target."""
-    cleaned, _ = clean("vacancies", vacancies(_feed(spark, data_dir)))
-    return upsert_latest(None, cleaned, "vacancies").drop("fetched_at")
+    """Clean and upsert all four recruiting tables and return the vacancies, ``created`` as text."""
+    from ledgerline.session import fresh_location
+
+    store = TableStore(spark, fresh_location(spark, "recruiting"))
+    RecruitingSync(spark, store).run(_feed(spark, data_dir))
+    return store.read("vacancies").drop("fetched_at").withColumn("created", col("created").cast("string"))
 
 
 def run_hr_daily_sync(spark, data_dir: str) -> DataFrame:
@@ -327,15 +337,19 @@ HR_APPLICANTS_SQL = "WITH " + _HR_CTE + " SELECT * FROM app"
 HR_VACANCY_LOGS_SQL = "WITH " + _HR_CTE + " SELECT * FROM vlog"
 HR_APPLICANT_LOGS_SQL = "WITH " + _HR_CTE + " SELECT * FROM alog"
 # Valid when every non-null 'created' of the vacancies parses (the time rule then converts it).
-HR_CLEAN_UPSERT_SQL = "WITH " + _HR_CTE + f"""
+HR_CLEAN_UPSERT_SQL = "WITH " + _HR_CTE + f""",
+timed AS (
+  SELECT * REPLACE (CASE WHEN (SELECT count(created) = count({_wall('created')}) FROM vac)
+                    THEN CAST({_wall('created')} AS VARCHAR) ELSE created END AS created) FROM vac
+)
 SELECT vacancy_id, position, division, money, priority, hidden, current_state, created, agreement_top, recruiter
 FROM (
-  SELECT {_num_id('vacancy_id')} AS vacancy_id, position, division, money, priority, hidden, current_state,
-         {_wall('created')} AS created, agreement_top, recruiter,
+  SELECT {_num_id('vacancy_id')} AS vacancy_id, position, division, money, priority, hidden, current_state, created,
+         agreement_top, recruiter,
          row_number() OVER (PARTITION BY {_num_id('vacancy_id')} ORDER BY fetched_at DESC, position NULLS LAST,
            division NULLS LAST, money NULLS LAST, priority NULLS LAST, hidden NULLS LAST, current_state NULLS LAST,
-           {_wall('created')} NULLS LAST, agreement_top NULLS LAST, recruiter NULLS LAST) AS rn
-  FROM vac WHERE {_num_id('vacancy_id')} IS NOT NULL) WHERE rn = 1
+           created NULLS LAST, agreement_top NULLS LAST, recruiter NULLS LAST) AS rn
+  FROM timed WHERE {_num_id('vacancy_id')} IS NOT NULL) WHERE rn = 1
 """
 HR_VACANCY_STATE_DURATIONS_SQL = "WITH " + _HR_CTE + f"""
 , r AS (SELECT DISTINCT {_num_id('vacancy_id')} AS vacancy_id, state, {_wall('changed_at')} AS entered_at FROM vlog

@@ -209,28 +209,50 @@ class DailyFeed:
         self.spark = spark
         self.store = store
 
+    def load_orders(self, matched: DataFrame, use_barcodes: bool = True) -> DataFrame:
+        """Upsert matched orders of the projects that pass the gate, keep all repeated rows of
+        the others for review, and return the gated projects."""
+        target = self.store.read("wb_orders", _ddl(ORDERS_TARGET))
+        orders, repeated, gated = gate_and_upsert(matched, ORDER_GATE_KEY, target, use_barcodes)
+        self.store.replace("wb_orders", orders.checkpoint())
+        self.store.replace("wb_order_duplicates", repeated)
+        return gated
+
+    def write_daily_sales(self, sale_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+        """Write the daily sales, and apart from them the rows without a date, SKU or name."""
+        daily, dropped = sales_daily(normalize_sales(sale_rows), catalog)
+        self.store.replace("wb_sales_daily", daily)
+        self.store.replace("wb_sales_dropped", dropped)
+        return self.store.read("wb_sales_daily")
+
+    def load_sales(self, daily: DataFrame, use_barcodes: bool = True) -> DataFrame:
+        """Like ``load_orders`` for daily sales."""
+        target = self.store.read("wb_sales", _ddl(SALES_TARGET))
+        sales, repeated, gated = gate_and_upsert(daily, SALES_GATE_KEY, target, use_barcodes)
+        self.store.replace("wb_sales", sales.checkpoint())
+        self.store.replace("wb_sales_duplicates", repeated)
+        return gated
+
+    def write_report(self, matched: DataFrame) -> DataFrame:
+        self.store.replace("wb_orders_report", orders_report(matched))
+        return self.store.read("wb_orders_report")
+
+    def flag_unknown_skus(self, loaded: DataFrame, bridge: DataFrame) -> DataFrame:
+        """Write the loaded orders with unknown SKUs and each project's counts of known and missing ones."""
+        unknown, stats = unknown_skus(loaded, bridge)
+        self.store.replace("wb_unknown_skus", unknown)
+        self.store.replace("wb_sku_stats", stats)
+        return self.store.read("wb_unknown_skus")
+
     def run(self, report, sale_rows, catalog, bridge, use_barcodes: bool = True) -> DataFrame:
-        spark, store = self.spark, self.store
+        store = self.store
         cat = normalize_catalog(catalog, use_barcodes)
         enriched = enrich_orders(normalize_orders(report), cat).checkpoint()
         matched = enriched.where(col("matched")).drop("matched")
-        orders_next, order_dups, orders_gated = gate_and_upsert(
-            matched, ORDER_GATE_KEY, store.read("wb_orders", _ddl(ORDERS_TARGET)), use_barcodes
-        )
-        store.replace("wb_orders", orders_next.checkpoint())
-        store.replace("wb_order_duplicates", order_dups)
-        daily, dropped = sales_daily(normalize_sales(sale_rows), cat)
-        sales_next, sales_dups, sales_gated = gate_and_upsert(
-            daily, SALES_GATE_KEY, store.read("wb_sales", _ddl(SALES_TARGET)), use_barcodes
-        )
-        store.replace("wb_sales", sales_next.checkpoint())
-        store.replace("wb_sales_duplicates", sales_dups)
-        store.replace("wb_sales_dropped", dropped)
-        store.replace("wb_orders_report", orders_report(matched))
-        loaded = matched.join(orders_gated, "project_name", "left_anti")
-        unknown, stats = unknown_skus(loaded, bridge)
-        store.replace("wb_unknown_skus", unknown)
-        store.replace("wb_sku_stats", stats)
+        orders_gated = self.load_orders(matched, use_barcodes)
+        sales_gated = self.load_sales(self.write_daily_sales(sale_rows, cat), use_barcodes)
+        self.write_report(matched)
+        self.flag_unknown_skus(matched.join(orders_gated, "project_name", "left_anti"), bridge)
         store.replace("wb_unmatched_orders", enriched.where(~col("matched")))
 
         projects = report.select(col("project").alias("project_name")).union(
@@ -305,39 +327,51 @@ def run_wb_orders_enrich(spark, data_dir: str) -> DataFrame:
     return _enriched(spark, data_dir)
 
 
+def _feed(spark) -> DailyFeed:
+    from ledgerline.session import fresh_location
+
+    return DailyFeed(spark, TableStore(spark, fresh_location(spark, "wb-feed")))
+
+
+def _matched(spark, data_dir):
+    return _enriched(spark, data_dir).where(col("matched")).drop("matched").checkpoint()
+
+
+def _daily_sales(feed: DailyFeed, data_dir) -> DataFrame:
+    catalog = normalize_catalog(_read(feed.spark, data_dir, "wb_catalog"))
+    return feed.write_daily_sales(_read(feed.spark, data_dir, "wb_sale_rows"), catalog)
+
+
 def run_wb_sales_daily(spark, data_dir: str) -> DataFrame:
-    """Vendor A daily sales per sale date, SKU, name and project."""
-    cat = normalize_catalog(_read(spark, data_dir, "wb_catalog"))
-    return sales_daily(normalize_sales(_read(spark, data_dir, "wb_sale_rows")), cat)[0].select(
+    """Write vendor A's daily sales, with incomplete rows in a table of their own."""
+    return _daily_sales(_feed(spark), data_dir).select(
         "sale_date", "product_sku", "product_name", "project_name", "sales_amount", "sales_revenue", "channel_shortname"
     )
 
 
 def run_wb_orders_load(spark, data_dir: str) -> DataFrame:
-    """Gate and upsert matched vendor A orders."""
-    matched = _enriched(spark, data_dir).where(col("matched")).drop("matched")
-    target = spark.createDataFrame([], ORDERS_TARGET)
-    return gate_and_upsert(matched, ORDER_GATE_KEY, target)[0]
+    """Gate and upsert matched vendor A orders; repeated rows go to a table for review."""
+    feed = _feed(spark)
+    feed.load_orders(_matched(spark, data_dir))
+    return feed.store.read("wb_orders")
 
 
 def run_wb_sales_load(spark, data_dir: str) -> DataFrame:
-    """Gate and upsert vendor A daily sales."""
-    cat = normalize_catalog(_read(spark, data_dir, "wb_catalog"))
-    daily, _ = sales_daily(normalize_sales(_read(spark, data_dir, "wb_sale_rows")), cat)
-    target = spark.createDataFrame([], SALES_TARGET)
-    return gate_and_upsert(daily, SALES_GATE_KEY, target)[0]
+    """Gate and upsert vendor A daily sales; repeated rows go to a table for review."""
+    feed = _feed(spark)
+    feed.load_sales(_daily_sales(feed, data_dir))
+    return feed.store.read("wb_sales")
 
 
 def run_wb_orders_report(spark, data_dir: str) -> DataFrame:
-    """Six-column order report per project from matched orders."""
-    return orders_report(_enriched(spark, data_dir).where(col("matched")))
+    """Replace the order report by all matched orders."""
+    return _feed(spark).write_report(_matched(spark, data_dir))
 
 
 def run_wb_unknown_skus(spark, data_dir: str) -> DataFrame:
-    """Loaded vendor A orders whose SKU is not a master SKU."""
-    matched = _enriched(spark, data_dir).where(col("matched")).drop("matched")
-    passing, _, _ = gate(matched, ORDER_GATE_KEY)
-    return unknown_skus(passing, _read(spark, data_dir, "sku_bridge"))[0]
+    """Write the loaded vendor A orders whose SKU is not a master SKU, and counts per project."""
+    passing, _, _ = gate(_matched(spark, data_dir), ORDER_GATE_KEY)
+    return _feed(spark).flag_unknown_skus(passing, _read(spark, data_dir, "sku_bridge"))
 
 
 def run_wb_daily_feed(spark, data_dir: str) -> DataFrame:
