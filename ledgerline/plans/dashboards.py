@@ -185,6 +185,21 @@ def campaign_roi_ranking(recomputed: DataFrame) -> DataFrame:
     )
 
 
+def campaign_ranking(mart: DataFrame) -> DataFrame:
+    """Campaigns of any mart by ROI, highest first: recomputed where the mart has revenue and
+    budget, else summed. Names come from ``campaign_name``, else from ``campaign``."""
+    name = next((c for c in ("campaign_name", "campaign") if c in mart.columns), None)
+    if name is None:
+        raise ValueError("the mart has neither a campaign_name nor a campaign column")
+    summary = campaign_summary(mart.withColumnRenamed(name, "campaign_name"))
+    if {"revenue_during_campaign", "total_budget"} <= set(mart.columns):
+        ranked = campaign_roi_ranking(campaign_roi_recomputed(summary))
+    else:
+        w = Window.orderBy(col("roi").desc(), col("campaign_name"))
+        ranked = summary.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.withColumnRenamed("campaign_name", name)
+
+
 # ---------------------------------------------------------------- periods and KPIs
 
 PRESETS = ("Full", "Current month", "Last 7 days", "Last 30 days", "Last 90 days")
@@ -239,10 +254,10 @@ def kpi_sales(overview: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def inventory_by_day(mart: DataFrame) -> DataFrame:
-    """One row per mart date: inventory and forecast totals (nulls skipped, 0 when all null)."""
+    """One row per mart date: inventory and, if the mart has it, forecast totals (nulls skipped, 0 when all null)."""
+    totals = {"inventory": "inventory_level", "forecast": "demand_forecast"}
     return mart.where(col("date").isNotNull()).groupBy("date").agg(
-        _sum0(col("inventory_level"), "decimal(38,4)").alias("inventory"),
-        F.coalesce(F.sum(col("demand_forecast")), F.lit(0)).cast("decimal(38,4)").alias("forecast"),
+        *[_sum0(col(c), "decimal(38,4)").alias(name) for name, c in totals.items() if c in mart.columns]
     )
 
 
@@ -272,6 +287,19 @@ def kpi_coverage_days(mart: DataFrame, end=None, daily: DataFrame | None = None)
     )
 
 
+def kpi_coverage_days_by_sales(mart: DataFrame, overview: DataFrame, start=None, end=None) -> DataFrame:
+    """Stock / average daily sales of the period, for a mart without a forecast; with one,
+    ``kpi_coverage_days`` applies."""
+    if "demand_forecast" in mart.columns:
+        return kpi_coverage_days(mart, end)
+    lo = _as_date(start) if start is not None else overview.agg(F.min("date")).scalar()
+    hi = _as_date(end) if end is not None else overview.agg(F.max("date")).scalar()
+    units = kpi_sales(overview, lo, hi).select("units").scalar()
+    demand = F.when(col("snapshot_date").isNotNull() & (units > 0), units.cast("double") / (F.datediff(hi, lo) + 1))
+    stock = kpi_stock_on_hand(mart, hi).withColumn("daily_demand", demand)
+    return stock.select("snapshot_date", "daily_demand", guarded_ratio(col("total_inventory_units"), col("daily_demand")).alias("coverage_days"))
+
+
 def kpi_inventory_turnover(sales: DataFrame, stock: DataFrame) -> DataFrame:
     units = sales.select("units").scalar()
     inv = stock.select("total_inventory_units").scalar()
