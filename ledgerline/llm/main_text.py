@@ -10,7 +10,6 @@ cut between the two sides, found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -18,12 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[/!?a-zA-Z][^<>]*>?|[^<]+|<", re.S)
+#: A comment, a tag (a quoted value may hold ``>``), or text.
+TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[/!?a-zA-Z](?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+>?|[^<]+|<""", re.S)
 TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is never shown as text.
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "textarea", "select", "iframe", "object"}
+#: Those that hold no markup: all up to their end tag is theirs, even what looks like a comment.
+RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
 #: Elements that stay inside a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,6 +36,13 @@ CHROME_WORDS = set(
     "form header menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of what readers never come for; sentences don't make up for these.
+ADVERT_WORDS = set(
+    "ad ads advert advertisement advertising comment comments consent cookie cookies disqus newsletter popup promo promoted "
+    "sponsor sponsored subscribe".split()
+)
+#: A form with one of these stands around a page or its content; any other is a form to fill in.
+PAGE_PARTS = {"article", "main", "nav", "header", "footer", "h1"}
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 #: Words that add nothing to a name, and those that make it tell what an element stands beside.
@@ -43,8 +52,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Costs of a wrong label, by evidence, and of telling neighbours apart.
 CHROME_COST, ARTICLE_COST, LINK_COST, SENTENCE_COST = 12.0, 4.0, 3.0, 1.0
-#: Names are weaker evidence than elements: sentences in an article outweigh them. A form may hold a whole page.
-NAME_COST, PART_NAME_COST, FORM_COST = 6.0, 1.0, 0.5
+#: Most names are weaker evidence than elements: sentences in an article outweigh them.
+NAME_COST, PART_NAME_COST = 6.0, 1.0
 BESIDE, SAME_PARENT, HEADING = 0.3, 0.7, 3.0
 
 
@@ -58,12 +67,15 @@ def judge_names(tag: str, in_article: bool) -> tuple[float, bool]:
             chrome.discard("header")
         if chrome:
             whole = words <= CHROME_WORDS | ARTICLE_WORDS | PLAIN_WORDS
-            cost = max(cost, NAME_COST if whole else PART_NAME_COST)
+            cost = max(cost, PART_NAME_COST if not whole else CHROME_COST if chrome & ADVERT_WORDS else NAME_COST)
         elif words & ARTICLE_WORDS:
             article = True
     return (min(cost, PART_NAME_COST) if article else cost), article
 
 
+RAW_END = {name: re.compile(rf"</{name}\b[^>]*>?", re.I) for name in RAW}
+
+
 @dataclass
 class Block:
     text: str
@@ -72,6 +84,7 @@ class Block:
     chrome: float
     article: bool
     headed: bool
+    forms: tuple[int, ...]
 
 
 @dataclass
@@ -79,6 +92,8 @@ class Page:
     """Blocks of a page, gathered from its markup."""
 
     blocks: list[Block] = field(default_factory=list)
+    #: Forms around a page or its content.
+    wide_forms: set[int] = field(default_factory=set)
 
     @classmethod
     def of(cls, html: str) -> Page:
@@ -94,12 +109,16 @@ class Page:
             if words:
                 name, parent, chrome, article = open_[-1]
                 headed = heading is not None and any(e[1] == heading for e in open_)
-                page.blocks.append(Block(words, parent, linked, chrome, article, headed))
+                forms = tuple(e[1] for e in open_ if e[0] == "form")
+                page.blocks.append(Block(words, parent, linked, chrome, article, headed, forms))
                 heading = open_[-2][1] if name in HEADINGS else None
             text.clear()
             linked = 0
 
-        for token in TOKEN.findall(html):
+        at = 0
+        while at < len(html):
+            token = TOKEN.match(html, at)[0]
+            at += len(token)
             tag = TAG.match(token)
             if hidden:
                 if tag and tag[1] and tag[2].lower() == hidden:
@@ -120,7 +139,11 @@ class Page:
             close_block()
             links = 0
             if name in HIDDEN:
-                hidden = "" if closing or token.endswith("/>") else name
+                if name in RAW and not closing:
+                    end = RAW_END[name].search(html, at)
+                    at = end.end() if end else len(html)
+                elif not closing and not token.endswith("/>"):
+                    hidden = name
             elif closing:
                 depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == name), 0)
                 if depth:
@@ -136,8 +159,8 @@ class Page:
                     chrome /= 2
                 if name in CHROME and not (name == "header" and article):
                     cost = CHROME_COST
-                elif name == "form":
-                    cost = max(cost, FORM_COST)
+                if name in PAGE_PARTS:
+                    page.wide_forms.update(e[1] for e in open_ if e[0] == "form")
                 open_.append((name, made, max(chrome, cost), article or starts))
         close_block()
         return page
@@ -149,6 +172,8 @@ class Page:
         for b in self.blocks:
             drop = SENTENCE_COST * min(3, len(re.findall(r"[.!?…](?:\s|$)", b.text)))
             keep = LINK_COST * b.linked / len(b.text) + b.chrome
+            if not self.wide_forms.issuperset(b.forms):
+                keep += CHROME_COST
             if b.article:
                 drop += ARTICLE_COST
             elif has_article:
@@ -172,35 +197,60 @@ class Page:
 def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
     """For each node whether it is on the source's side of the cheapest cut.
 
-    ``costs`` are the capacities from the source and to the sink; ``edges`` join nodes both ways."""
+    ``costs`` are the capacities from the source and to the sink; ``edges`` join nodes both ways.
+    Flow goes along all shortest paths at once, then along all of the next length, so a long page
+    is searched a few times instead of once for each path."""
     n = len(costs)
     source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
+    to: list[int] = []
+    room: list[float] = []  # edge e goes back as e ^ 1
+    out: list[list[int]] = [[] for _ in range(n + 2)]
+
+    def join(a: int, b: int, there: float, back: float) -> None:
+        for start, end, capacity in ((a, b, there), (b, a, back)):
+            out[start].append(len(to))
+            to.append(end)
+            room.append(capacity)
+
     for k, (a, b) in enumerate(costs):
         direct = min(a, b)  # flows straight through
-        room[source][k], room[k][source] = a - direct, 0.0
-        room[k][sink], room[sink][k] = b - direct, 0.0
+        join(source, k, a - direct, 0.0)
+        join(k, sink, b - direct, 0.0)
     for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0.0) + capacity
-        room[b][a] = room[b].get(a, 0.0) + capacity
+        join(a, b, capacity, capacity)
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
-            at = queue.popleft()
-            for to, left in room[at].items():
-                if left > 1e-9 and to not in came:
-                    came[to] = at
-                    queue.append(to)
-        if sink not in came:
-            return [k in came for k in range(n)]
-        path, at = [], sink
-        while at != source:
-            path.append((came[at], at))
-            at = came[at]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        far = [-1] * (n + 2)
+        far[source] = 0
+        queue = [source]
+        for at in queue:
+            for e in out[at]:
+                if room[e] > 1e-9 and far[to[e]] < 0:
+                    far[to[e]] = far[at] + 1
+                    queue.append(to[e])
+        if far[sink] < 0:
+            return [far[k] >= 0 for k in range(n)]
+        tried, path, at = [0] * (n + 2), [], source
+        while True:
+            if at == sink:
+                flow = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                full = next(k for k, e in enumerate(path) if room[e] <= 1e-9)
+                at = to[path[full] ^ 1]
+                del path[full:]
+            while tried[at] < len(out[at]):
+                e = out[at][tried[at]]
+                if room[e] > 1e-9 and far[to[e]] == far[at] + 1:
+                    path.append(e)
+                    at = to[e]
+                    break
+                tried[at] += 1
+            else:
+                if not path:
+                    break
+                at = to[path.pop() ^ 1]
+                tried[at] += 1
 
 
 def main_text(html: str | None) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -261,8 +262,21 @@ def test_main_text_of_a_page(spark):
         ("<p>{0}</p><section id='related-work'><h2>Related work</h2><p>{0}</p></section>", "{0}\nRelated work\n{0}"),
         ("<div class='search'><main><h1>Tides</h1><p>{0}</p></main></div><div class='search'>Find</div>", "Tides\n{0}"),
         ("<main><p>{0}</p><div id=comments><article class=comment-body>I agree. Well said.</article></div></main>", "{0}"),
+        ("<article><p title='a > b'>{0}</p><p title=\"it's > c\">Twice.</p></article>", "{0}\nTwice."),
+        ("<script>var s = '<!--';</script><article><p>{0}</p></article>", "{0}"),
+        ("<article><p>{0}</p><form>Join us. Get news. It is free.<input></form><p>{0}</p></article>", "{0}\n{0}"),
+        ("<article><p>{0}</p><div class='promo'>Buy now. Save more. Only today.</div><p>{0}</p></article>", "{0}\n{0}"),
     ],
 )
 def test_names_of_elements_do_not_lose_content(page, text):
     prose = "The sea rises twice a day. It falls as often. The moon is the cause of both, and the sun has a smaller part in it."
     assert main_text.main_text(page.format(prose)) == text.format(prose)
+
+
+def test_a_long_page_takes_seconds():
+    prose = "The sea rises twice a day. It falls as often."
+    row = f"<div class=entry><h2>Tides</h2><p>{prose}</p><ul><li><a href=/>More</a></li></ul></div>"
+    page = f"<main>{row * 15_000}</main>"
+    began = time.process_time()
+    assert main_text.main_text(page).count(prose) == 15_000
+    assert len(page) > 1_500_000 and time.process_time() - began < 20
