@@ -30,12 +30,44 @@ NOTICES: list[tuple[str, str]] = [
     ("CC-BY", "Licensed under CC BY 4.0."),
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache", "under the Apache License 2.0"),
+    ("EPL", "Licensed under the Eclipse Public License 2.0."),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0", "This work is licensed under a Creative Commons Zero 1.0 Universal License."),
+    ("CC0", "Creative Commons Zero 1.0 Universal"),
+    ("CC0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("Apache", "SPDX-License-Identifier: Apache-2.0"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("ISC", "SPDX-License-Identifier: ISC"),
+    ("BSD", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("GPL", "SPDX-License-Identifier: GPL-3.0"),
+    ("GPL", "SPDX-License-Identifier: LGPL-3.0"),
+    ("GPL", "SPDX-License-Identifier: AGPL-3.0"),
+    ("CC-BY", "SPDX-License-Identifier: CC-BY-4.0"),
+    ("CC0", "SPDX-License-Identifier: CC0-1.0"),
+    ("MPL", "SPDX-License-Identifier: MPL-2.0"),
+    ("EPL", "SPDX-License-Identifier: EPL-2.0"),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"),
 ]
 
+#: What a text must say, besides being similar, to be a notice of its family.
+DISTINCTIVE = {
+    "Apache": r"apache\W+license|identifier\W+apache",
+    "MIT": r"\bmit\b|hereby granted, free of charge",
+    "ISC": r"\bisc\b|permission to use, copy",
+    "BSD": r"\bbsd\b|redistribution",
+    "GPL": r"general\W+public|gpl\b",
+    "CC-BY": r"attribution|\bcc\W+by\b",
+    "CC0": r"\bzero\b|\bcc0\b",
+    "MPL": r"mozilla|\bmpl\b",
+    "EPL": r"eclipse|\bepl\b",
+    "Unlicense": r"unencumbered|unlicense",
+}
+
 
 #: Families whose notices name a version, and words that tell their members apart. These words
 #: aren't compared, so that every member is found, but read from the text found.
-VERSIONED = ["Apache", "CC-BY", "GPL", "MPL"]
+VERSIONED = ["Apache", "CC-BY", "CC0", "EPL", "GPL", "MPL"]
 VARIANTS = (
     "affero lesser library noncommercial non commercial sharealike share alike noderivatives noderivs no derivatives derivs "
     "nc nd sa international unported generic v v1 v2 v3 v4 0 1 2 3 4 5"
@@ -75,13 +107,16 @@ def full_name(family: Column, notice: Column) -> Column:
     number = r"(?i)(?:(?<!\p{L})v(?:ersion)?[^\p{L}\p{N}]*|\p{L}[\s-]+)([0-9]+)(?:\.([0-9]+))?"
     major, minor = F.regexp_extract(notice, number, 1), F.regexp_extract(notice, number, 2)
     version = F.when(major == "", "").otherwise(F.concat(F.lit("-"), major, F.lit("."), F.when(minor == "", "0").otherwise(minor)))
-    kind = F.when(says("affero"), "AGPL").when(says("lesser|library"), "LGPL").otherwise("GPL")
+    kind = F.when(says("affero|agpl"), "AGPL").when(says("lesser|library|lgpl"), "LGPL").otherwise("GPL")
     terms = [add(r"non-?\s*commercial|\bnc\b", "-NC"), add(r"share-?\s*alike|\bsa\b", "-SA"), add(r"no-?\s*deriv|\bnd\b", "-ND")]
     clauses = F.when(says("advertising materials"), "BSD-4-Clause").when(says("endorse"), "BSD-3-Clause")
+    clauses = clauses.when(says("binary form must"), "BSD-2-Clause").otherwise("BSD")
+    short = F.regexp_extract(notice, r"(?i)bsd-([0-4])-clause", 1)
+    clauses = F.when(short != "", F.concat(F.lit("BSD-"), short, F.lit("-Clause"))).otherwise(clauses)
     return (
         F.when(family == "GPL", F.concat(kind, version))
         .when(family == "CC-BY", F.concat(family, *terms, version))
-        .when(family == "BSD", clauses.when(says("binary form must"), "BSD-2-Clause").otherwise("BSD"))
+        .when(family == "BSD", clauses)
         .when(family.isin(VERSIONED), F.concat(family, version))
         .otherwise(family)
     )
@@ -114,7 +149,8 @@ def license_scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, perc
     ``n_notices`` (places that match) and ``notice``, the best one's text (the first in
     code-point order among equals). Where matches overlap, the one that shares most with its
     notice counts. Documents without a notice, null and empty texts give no row; repeated
-    rows count together under their id."""
+    rows count together under their id. A notice that lacks the ``DISTINCTIVE`` words of its family, as
+    one of an unknown licence may, is none."""
     known = known_notices(docs.sparkSession, notices)
     telling = sorted(set().union(*(telling_words(words, percent) for _, _, words in known)))
     hint = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(telling) + r")(?![\p{L}\p{N}])"
@@ -165,6 +201,8 @@ def license_scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, perc
 
     in_text = let(parts(F.col("text")), lambda p: let(normal_words(p), lambda w: let(places(w), lambda at: notices_in(p, w, at))))
     matches = docs.where(F.col("text").rlike(hint)).select("doc_id", F.explode(in_text).alias("m")).select("doc_id", "m.*")
+    for family, words in DISTINCTIVE.items():
+        matches = matches.where((F.col("license") != family) | F.col("notice").rlike("(?i)" + words))
     matches = matches.withColumn("license", full_name(F.col("license"), F.col("notice")))
     top = F.min(F.struct("rank", "notice")).alias("top")
     best = matches.groupBy("doc_id", "license").agg(F.count("*").alias("n_notices"), top)

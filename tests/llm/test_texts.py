@@ -280,3 +280,17 @@ def test_a_long_page_takes_seconds():
     began = time.process_time()
     assert main_text.main_text(page).count(prose) == 15_000
     assert len(page) > 1_500_000 and time.process_time() - began < 20
+
+
+def test_short_notices_and_identifiers(spark):
+    texts = {
+        "Distributed under the Apache License 2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause", "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Zero 1.0 Universal License.": "CC0-1.0", "Creative Commons Zero 1.0 Universal": "CC0-1.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": "EPL-1.0",
+        "SPDX-License-Identifier: Zlib": None, "They flew under the Apache helicopters.": None, "It is licensed under the Foo License, version 2.": None,
+    }
+    found = license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {list(texts)[r["doc_id"]]: r["license"] for r in found}
+    assert got == {t: name for t, name in texts.items() if name}
