@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.expressions import col, decimal_id, full_name, local_wall_clock, wall_clock_seconds
-from ledgerline.operators.keyed import latest_per_key, upsert
+from ledgerline.operators.keyed import first_per_key, latest_per_key, upsert
 from ledgerline.sources.schemas import (
     HR_APPLICANT_LOG_RECORD,
     HR_APPLICANT_RECORD,
@@ -205,6 +205,21 @@ def state_durations(logs: DataFrame) -> DataFrame:
     return out.withColumn("hours_in_state", hours.cast("double"))
 
 
+def vacancy_history(rows: DataFrame) -> DataFrame:
+    """Every version of each vacancy with the time from which and, unless it is the last, until which it held.
+
+    A vacancy's state at one fetch is its lowest row there. A new version starts where any
+    column differs from the fetch before; a fetch without the vacancy ends nothing."""
+    kept, _ = apply_id_rule(rows, ID_COLUMNS["vacancies"])
+    values = [c for c in kept.columns if c not in ("vacancy_id", "fetched_at")]
+    order = [col(c).asc_nulls_last() for c in values]
+    fetches = first_per_key(kept, ["vacancy_id", "fetched_at"], order)
+    in_time = Window.partitionBy("vacancy_id").orderBy("fetched_at")
+    state = F.struct(*[col(c) for c in values])
+    starts = fetches.withColumn("__same", state.eqNullSafe(F.lag(state).over(in_time))).where(~col("__same"))
+    return starts.select("vacancy_id", *values, col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"))
+
+
 def applicant_funnel(logs: DataFrame) -> DataFrame:
     """Distinct applicants reaching each status on each vacancy."""
     rows = logs.select(
@@ -276,6 +291,15 @@ def run_hr_vacancy_state_durations(spark, data_dir: str) -> DataFrame:
     return state_durations(vacancy_logs(feed, vacancies(feed)))
 
 
+def run_hr_vacancy_history(spark, data_dir: str) -> DataFrame:
+    """Write the history of all vacancies."""
+    from ledgerline.session import fresh_location
+
+    store = TableStore(spark, fresh_location(spark, "recruiting"))
+    store.replace("vacancy_history", vacancy_history(vacancies(_feed(spark, data_dir))))
+    return store.read("vacancy_history")
+
+
 def run_hr_applicant_funnel(spark, data_dir: str) -> DataFrame:
     """Distinct applicants reaching each status on each vacancy."""
     feed = _feed(spark, data_dir)
@@ -357,6 +381,19 @@ HR_VACANCY_STATE_DURATIONS_SQL = "WITH " + _HR_CTE + f"""
 SELECT vacancy_id, state, entered_at, left_at, epoch_us(left_at - entered_at) / 3.6e9 FROM (
   SELECT *, lead(entered_at) OVER (PARTITION BY vacancy_id ORDER BY entered_at, state NULLS FIRST) AS left_at FROM r)
 """
+HR_VACANCY_HISTORY_SQL = "WITH " + _HR_CTE + f""",
+known AS (SELECT * REPLACE ({_num_id('vacancy_id')} AS vacancy_id) FROM vac WHERE {_num_id('vacancy_id')} IS NOT NULL),
+fetches AS (
+  SELECT *, to_json([position, division, money, priority::VARCHAR, hidden::VARCHAR, current_state, created, agreement_top, recruiter]) AS state
+  FROM known QUALIFY row_number() OVER (PARTITION BY vacancy_id, fetched_at ORDER BY position NULLS LAST, division NULLS LAST,
+    money NULLS LAST, priority NULLS LAST, hidden NULLS LAST, current_state NULLS LAST, created NULLS LAST,
+    agreement_top NULLS LAST, recruiter NULLS LAST) = 1
+),
+starts AS (SELECT * FROM fetches QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY vacancy_id ORDER BY fetched_at))
+SELECT vacancy_id, position, division, money, priority, hidden, current_state, created, agreement_top, recruiter,
+       fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY vacancy_id ORDER BY fetched_at) AS valid_to
+FROM starts
+"""
 HR_APPLICANT_FUNNEL_SQL = "WITH " + _HR_CTE + f"""
 SELECT {_num_id('vacancy_id')}, status, count(DISTINCT {_num_id('applicant_id')}) FROM alog
 WHERE {_num_id('vacancy_id')} IS NOT NULL AND {_num_id('applicant_id')} IS NOT NULL AND type = 'STATUS'
