@@ -18,25 +18,33 @@ from pathlib import Path
 if __package__ in (None, ""):
     sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerline.plans import (  # noqa: E402
+from ledgerline.plans import (
+    backfill,
+    buyouts,
     consolidation,
     dashboards,
     forecasting,
+    hiring_funnel,
+    item_sales,
     leftovers,
     marts,
     orders,
+    profiling,
     recruiting,
     reports,
+    sales_analysis,
     staging,
+    stock_transfers,
     vendor_a,
     vendor_b,
     warehouse,
 )
-from ledgerline.streaming import jobs as streams  # noqa: E402
+from ledgerline.streaming import jobs as streams
 
 MODULES = [
     warehouse, marts, dashboards, reports, staging, consolidation, leftovers,
     vendor_a, vendor_b, recruiting, orders, forecasting, streams,
+    backfill, buyouts, hiring_funnel, item_sales, profiling, sales_analysis, stock_transfers,
 ]
 
 
