@@ -48,7 +48,7 @@ NOTICES: list[tuple[str, str]] = [
     ("MPL", "SPDX-License-Identifier: MPL-2.0"),
     ("EPL", "SPDX-License-Identifier: EPL-2.0"),
     ("Unlicense", "SPDX-License-Identifier: Unlicense"),
-]
+]
 
 #: What a text must say, besides being similar, to be a notice of its family.
 DISTINCTIVE = {

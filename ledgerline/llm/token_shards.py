@@ -76,7 +76,7 @@ def _shard(part: int, seq: int, base: int, doc_ids: list, texts: list[bytes], id
         "part": part, "seq": seq, "base": base, "doc_ids": doc_ids, "n_tokens": len(ids),
         "low_bits": bounds.low_bits, "low": bounds.low, "high": bounds.high, "samples": bounds.samples,
         "id_bytes": id_bytes, "ids": ids.astype(f"<u{id_bytes}").tobytes(),
-    }
+    }
 
 
 def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, out: str) -> None:
@@ -89,7 +89,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, out: str) -
         ("part", pa.int32()), ("seq", pa.int32()), ("base", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
         ("n_tokens", pa.int64()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()),
         ("samples", pa.binary()), ("id_bytes", pa.int32()), ("ids", pa.binary()),
-    ])
+    ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, part = encoder(tokenizer), TaskContext.get().partitionId()

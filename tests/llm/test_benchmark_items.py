@@ -10,7 +10,7 @@ def test_short_and_unspaced_items_are_found(spark):
     texts = [
         "Q: what is 17 +\n5? A: 22", "What is 17 - 5?", "問題：植物の光合作用はどこで行われますか。答え", "他说你好吗？", "ทุกคนรู้ว่าแมวกินปลาทุกวันนะ",
         "In Oslo.", "Oslofjord ?!", None, "植物の光合成用はどこで行われますか",
-    ]
+    ]
     frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
     found = benchmark_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(0, 0, 0), (2, 1, 0), (3, 2, 0), (4, 3, 0), (5, 5, 0), (8, 1, 1)}

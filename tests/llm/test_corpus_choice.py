@@ -25,7 +25,7 @@ TEXTS = [
     None, "", " \n", "one", "one", "one ", prose(1, 60), prose(1, 60), prose(2, 9000), prose(2, 9000), prose(2, 9000) + ".",
     "x" * 200_000, "x" * 200_000, "x" * 199_999, "ab" * 60_000, "again and again " * 60, "LOUD TEXT " * 40, "a#b " * 70,
     *[prose(k, 55) for k in range(3, 40)], *["the same copy of a text " + prose(50, 30)] * 25,
-]
+]
 SOURCES = ["web", None, "", "books"]
 
 
@@ -87,7 +87,7 @@ def failed(rows: list) -> list[str]:
         rules = {
             "A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words),
             "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text), "D": bool(re.search("[#$%&*|]", text)), "E": bool(smaller),
-        }
+        }
         out.append("".join(k for k, v in rules.items() if v))
     return out
 
@@ -108,7 +108,7 @@ def test_filter_audit(spark, docs, none, rows):
                 want[part, "".join(order), step] = [
                     len(left), len(gone), sum(name in m[0] for m in mine) - len(gone), sum(m[0] == name for m in mine),
                     sum(m[1][0] == 1 for m in gone), sum(m[1][1] == 1 for m in gone),
-                ]
+                ]
         for (p, order, step), values in want.items():
             if p == part:
                 values.append(total[order[step - 1]])

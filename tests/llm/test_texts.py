@@ -30,7 +30,7 @@ def prose(seed: int, n: int) -> str:
 TEXTS = [
     None, "", "  \n", "one", "one", prose(1, 200), prose(1, 200), prose(1, 199) + " last", prose(2, 30), "x" * 30_000,
     prose(3, 9000), "again and again " * 60, "a  b \n\n c<|endoftext|>d\x1c ", "Released under the MIT License.\n" + prose(4, 80),
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -195,7 +195,7 @@ def test_licenses_are_told_apart(spark):
         "CC-BY-4.0": cc.format("Attribution 4.0 International"), "CC-BY-SA-4.0": cc.format("Attribution-ShareAlike 4.0 International"),
         "CC-BY-NC-ND-3.0": cc.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"), "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
         "Apache-2.0": "Licensed under the Apache License, Version 2.0.", "BSD": bsd[0], "BSD-2-Clause": bsd[1], "BSD-3-Clause": bsd[2],
-    }
+    }
     found = license_scan.license_scan(spark.createDataFrame([(k, t) for k, t in enumerate(texts.values())], "doc_id long, text string"))
     assert [r["license"] for r in found.orderBy("doc_id").collect()] == list(texts)
 
@@ -204,7 +204,7 @@ def test_longest_rule_decides_a_url(spark):
     urls = {
         "http://WWW.Example.com/en/a": "www.example.com/en/", "https://x.example.com/en/?q=1": "example.com/en/",
         "http://a.net/fr/": "net/fr/", "http://a.net/en/": None, "http://shop.com/x": "com/", "http://shop.com": None, "no address": None, None: None,
-    }
+    }
     pages = spark.createDataFrame([(u, "old") for u in urls], "url string, verdict string")
     got = {r["url"]: r for r in url_trees.judge_urls(pages).collect()}
     assert {u: r["rule"] for u, r in got.items()} == urls
@@ -267,7 +267,7 @@ def test_main_text_of_a_page(spark):
         ("<article><p>{0}</p><form>Join us. Get news. It is free.<input></form><p>{0}</p></article>", "{0}\n{0}"),
         ("<article><p>{0}</p><div class='promo'>Buy now. Save more. Only today.</div><p>{0}</p></article>", "{0}\n{0}"),
     ],
-)
+)
 def test_names_of_elements_do_not_lose_content(page, text):
     prose = "The sea rises twice a day. It falls as often. The moon is the cause of both, and the sun has a smaller part in it."
     assert main_text.main_text(page.format(prose)) == text.format(prose)
@@ -290,7 +290,7 @@ def test_short_notices_and_identifiers(spark):
         "This work is licensed under a Creative Commons Zero 1.0 Universal License.": "CC0-1.0", "Creative Commons Zero 1.0 Universal": "CC0-1.0",
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": "EPL-1.0",
         "SPDX-License-Identifier: Zlib": None, "They flew under the Apache helicopters.": None, "It is licensed under the Foo License, version 2.": None,
-    }
+    }
     found = license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     got = {list(texts)[r["doc_id"]]: r["license"] for r in found}
     assert got == {t: name for t, name in texts.items() if name}
