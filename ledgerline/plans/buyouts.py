@@ -25,13 +25,13 @@ def reconcile(orders: DataFrame, sales: DataFrame) -> DataFrame:
         *PRODUCT_DAY, F.lit(1).alias("in_report"), F.lit(0).alias("in_records"), col("orders_amount").alias("report_orders"),
         zero.alias("record_orders"), col("sales_amount").alias("report_buyouts"), zero.alias("record_buyouts"),
         col("sales_revenue").cast(money).alias("report_revenue"), nothing.alias("record_revenue"),
-    )
+    )
     records = sales.select(
         *PRODUCT_DAY, F.lit(0).alias("in_report"), F.lit(1).alias("in_records"), zero.alias("report_orders"),
         col("products_count").alias("record_orders"), zero.alias("report_buyouts"),
         F.when(col("sale_date").isNotNull(), col("products_count")).alias("record_buyouts"),
         nothing.alias("report_revenue"), col("sale_cost").cast(money).alias("record_revenue"),
-    )
+    )
     pairs = [("report_orders", "record_orders"), ("report_buyouts", "record_buyouts"), ("report_revenue", "record_revenue")]
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast(report.schema[c].dataType).alias(c) for pair in pairs for c in pair]
     both = report.unionByName(records).groupBy(*PRODUCT_DAY).agg(F.max("in_report").alias("in_report"), F.max("in_records").alias("in_records"), *sums)
@@ -40,11 +40,11 @@ def reconcile(orders: DataFrame, sales: DataFrame) -> DataFrame:
     status = (
         F.when(col("in_records") == 0, "report_only").when(col("in_report") == 0, "records_only")
         .when(equal, "equal").otherwise("different")
-    )
+    )
     return both.select(
         *PRODUCT_DAY, "report_orders", "record_orders", "report_buyouts", "record_buyouts",
         col("report_revenue").cast("decimal(19,2)").alias("report_revenue"), "record_revenue", status.alias("status"),
-    )
+    )
 
 
 def expected_revenue(sales: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def consolidate_items(shop: DataFrame, vendor: DataFrame, bridge: DataFrame, pro
         return df.select(
             col(item).alias("item_id"), col(day).alias("day"), F.lit(channel).alias("channel"),
             col(sold).cast(units).alias("units"), col(earned).cast(revenue).alias("revenue"),
-        )
+        )
 
     both = rows(shop, "product_id", "date", "SHOP", "amount", "revenue_in_shop_price").unionByName(
         rows(named.where("item_id is not null"), "item_id", "sale_date", "WB", "sales_amount", "sales_revenue")

@@ -70,7 +70,7 @@ def test_equal_times_are_not_later(spark):
         (1, 9, at(8), "STATUS", "New"), (1, 9, at(8), "STATUS", "Screening"),
         (2, 9, at(8), "STATUS", "New"), (2, 9, at(9), "STATUS", "Screening"), (2, 9, at(9), "STATUS", "Screening"),
         (3, 9, at(8), "COMMENT", "New"), (3, 9, at(9), "STATUS", "screening"), (4, None, at(9), "STATUS", "New"),
-    ]
+    ]
     log = spark.createDataFrame(rows, "applicant_id long, vacancy_id long, changed_at timestamp_ntz, type string, status string")
     got = sorted(tuple(r) for r in hiring_funnel.stage_conversion(log).collect())
     assert got == [(9, "New", "Screening", 2, 1, 0.5), (9, "Screening", "Interview", 2, 0, 0.0)]
