@@ -1,10 +1,10 @@
 """Benchmark passages in training texts, exact or edited.
 
-Both sides become runs of words. An item with few edits keeps some run of words
-whole, so every such run found in a text marks a window of the item's size there.
-Windows and items are embedded by a random walk (CGK) that turns edit distance into
-Hamming distance. A window goes on if, in any of several repetitions, it agrees with
-the item in a few sampled places. The edit distance of those that do is computed exactly.
+Long items are cut into parts of ten to nineteen words; where an item is found, one of
+its parts has no more than its share of the edits. A random walk (CGK) embeds the window
+at every word of a text, and every part, so that few edits leave most places of the
+embedding equal. Windows that agree with a part in all places of one of many samples go
+on. The edits of the part, then those of the whole item, are counted exactly.
 """
 
 from __future__ import annotations
@@ -12,21 +12,28 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Items sent to the executors at once; larger benchmarks take several passes over the texts.
-BLOCK_ITEMS = 20_000
+#: Words of items sent to the executors at once; larger benchmarks take several passes over the texts.
+BLOCK_WORDS = 400_000
 #: Items with fewer words are found only as they are written, but for case and white space.
 MIN_WORDS = 5
-#: Places that must agree, and repetitions: with a third of all places equal, 99 of 100 windows pass.
-SAMPLED, REPETITIONS = 2, 40
-#: Characters of text searched together, and windows compared together.
-GROUP_CHARS, WINDOWS = 1 << 20, 4096
+#: Items of twice as many words or more are searched by parts of at least this size.
+PART_WORDS = 10
+#: Random walks, and for each the samples that small and full parts are found by.
+WALKS, SAMPLES = 6, 5
+#: Places in a sample, and the rounds of the walk that they are drawn from, by whether a part is full.
+PLACES, ROUNDS = {False: 2, True: 3}, {False: 4, True: 7}
+#: Characters of text searched together, words embedded together, and windows compared together.
+GROUP_CHARS, STRETCH, WINDOWS = 1 << 20, 1 << 16, 4096
+
+#: Odd factors that mix the words of a sample into one hash.
+ODD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 MARKS = bytes.maketrans(rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""", b" " * 32)
 #: Characters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Chinese, Japanese), and their marks.
@@ -52,14 +59,45 @@ def as_written(text: str) -> re.Pattern:
     return re.compile(edge(text[:1], r"(?<![^\W_])") + inner + edge(text[-1:], r"(?![^\W_])"))
 
 
-def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
-    """The edits between ``item`` and the part of ``text`` nearest to it."""
-    at = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for k, word in enumerate(item, 1):
-        step = np.minimum(row[1:] + 1, row[:-1] + (text != word))
-        row = np.minimum.accumulate(np.concatenate([[k], step]) - at) + at
-    return int(row.min())
+def fewest_edits(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each row the edits between its item, of so many words, and the nearest part of its text."""
+    at = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(texts), len(at)), np.int32)
+    fewest = np.zeros(len(texts), np.int64)
+    for k in range(1, items.shape[1] + 1):
+        step = np.minimum(row[:, 1:] + 1, row[:, :-1] + (texts != items[:, k - 1 : k]))
+        row[:, 0], row[:, 1:] = k, step
+        row = np.minimum.accumulate(row - at, axis=1) + at
+        fewest[sizes == k] = row[sizes == k].min(axis=1)
+    return fewest
+
+
+def walks(ids: np.ndarray, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The random walks from every place of ``ids``: for each the words that its rounds start at.
+
+    At each step a walk moves on or stays, by a coin that depends on the step and the
+    word, so that walks meet again after an edit. Coins repeat every two steps, one
+    round, so one array of jumps leads every walk through all its rounds."""
+    rng = np.random.default_rng(9)
+    here, at = np.arange(len(ids)), ids.astype(np.intp)
+    for walk in range(WALKS):
+        coins = rng.integers(1, 4, words + 1, dtype=np.int8).take(at)  # two coins, not both "stay"
+        first = np.minimum(here + (coins & 1), len(ids) - 1)
+        jump = np.minimum(first + (coins >> 1).take(first), len(ids) - 1)
+        read = [ids]
+        while len(read) < max(ROUNDS.values()):
+            read.append(read[-1].take(jump))
+        yield walk, read
+
+
+def samples(ids: np.ndarray, words: int, full: bool) -> Iterator[tuple[tuple, np.ndarray, list[np.ndarray]]]:
+    """Each sample of each walk: its name, a hash of the words at its places for every window, and these words."""
+    rng = np.random.default_rng(5)
+    for walk, read in walks(ids, words):
+        choices = list(combinations(range(ROUNDS[full]), PLACES[full]))
+        for k in rng.permutation(len(choices))[:SAMPLES]:
+            seen = [read[place] for place in choices[k]]
+            yield (walk, int(k)), sum(x * odd for x, odd in zip(seen, ODD)), seen
 
 
 @dataclass
@@ -74,49 +112,54 @@ class Items:
 
     def __post_init__(self):
         self.vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for ws in self.words for w in ws), 1)}
-        self.ids = [np.array([self.vocabulary[w] for w in ws]) for ws in self.words]
+        self.ids = [np.array([self.vocabulary[w] for w in ws], np.uint32) for ws in self.words]
         self.size = np.array([len(x) for x in self.ids])
-        self.edits = np.where(self.size < MIN_WORDS, 0, self.size * (100 - self.percent) // 100)
+        self.edits = self.size * (100 - self.percent) // 100
         self.patterns = {k: as_written(text) for k, text in self.short.items()}
-        # The longest run of words that must survive, at most three; its hash, item and place.
-        run = np.minimum(3, -(-(self.size - self.edits) // (self.edits + 1)))
-        self.anchors = {}
-        for q in sorted(set(run.tolist())):
-            found = [(h, i, k) for i in np.flatnonzero(run == q) for k, h in enumerate(self.runs(self.ids[i], q).tolist())]
-            self.anchors[q] = tuple(np.array(sorted(found)).T)
-        self.longest = int(self.size.max())
-        rng = np.random.default_rng(9)
-        self.coins = rng.integers(0, 2, (2 * self.longest, 1 << 16), dtype=np.int8)
-        self.places = (rng.random((REPETITIONS, SAMPLED, 1)) * self.size * 1.5).astype(np.int64)
-        self.embedded = self.embed(np.arange(len(self.ids)), np.zeros(len(self.ids), np.int64), None)
-
-    def runs(self, ids: np.ndarray, q: int) -> np.ndarray:
-        """A number for each run of ``q`` known words; -1 where a word is unknown."""
-        n = max(0, len(ids) - q + 1)
-        out, known = np.zeros(n, np.int64), np.ones(n, bool)
-        for k in range(q):
-            out = out * (len(self.vocabulary) + 1) + ids[k : k + n]
-            known &= ids[k : k + n] > 0
-        return np.where(known, out, -1)
-
-    def embed(self, item: np.ndarray, start: np.ndarray, text: np.ndarray | None) -> np.ndarray:
-        """The random walk over windows of ``text`` from ``start``, or over the items themselves.
-
-        At each step the walk writes its word and moves on or stays, by a coin that
-        depends on the step and the word alone, so that walks meet again after an edit."""
-        steps = np.arange(self.longest)
-        if text is None:
-            window = np.array([np.pad(x, (0, self.longest - len(x)), constant_values=-1) for x in self.ids])
-        else:
-            at = start[:, None] + steps
-            inside = (at >= 0) & (at < len(text)) & (steps < self.size[item, None])
-            window = np.where(inside, text[np.clip(at, 0, len(text) - 1)], -1)
-        window = np.hstack([window, np.full((len(window), 1), -1)])
-        out, at, rows = np.empty((len(window), 2 * self.longest), np.int64), np.zeros(len(window), np.int64), np.arange(len(window))
-        for k in range(2 * self.longest):
-            out[:, k] = window[rows, at]
-            at = np.minimum(at + self.coins[k, out[:, k] & 0xFFFF], self.longest)
-        return out
+        self.runs: dict[int, dict[tuple, list[int]]] = {}
+        for i in self.short:
+            self.runs.setdefault(len(self.ids[i]), {}).setdefault(tuple(self.ids[i].tolist()), []).append(i)
+        cuts = [(i, np.linspace(0, n, max(1, n // PART_WORDS) + 1).astype(int)) for i, n in enumerate(self.size) if i not in self.short]
+        parts = [(i, a, b - a) for i, cut in cuts for a, b in zip(cut, cut[1:])]
+        self.item, self.at, self.length = np.array(parts, np.int64).reshape(-1, 3).T
+        self.parts = np.zeros((len(parts), max(self.length, default=0)), np.uint32)
+        for k, (i, a, n) in enumerate(parts):
+            self.parts[k, :n] = self.ids[i][a : a + n]
+        self.tables = {full: self._tables(np.flatnonzero((self.length >= PART_WORDS) == full), full) for full in (False, True)}
+
+    def _tables(self, chosen: np.ndarray, full: bool) -> dict[tuple, tuple]:
+        """For each sample the hashes of the chosen parts in order, their parts, and a table of the hashes' first bits."""
+        if not len(chosen):
+            return {}
+        room = self.parts.shape[1] + 2 * max(ROUNDS.values())  # no walk reaches the next part
+        spread = np.zeros((len(chosen), room), np.uint32)
+        spread[:, : self.parts.shape[1]] = self.parts[chosen]
+        starts, shift = np.arange(len(chosen)) * room, np.uint32(32 - min(26, 8 + len(chosen).bit_length()))
+        tables = {}
+        for name, hashes, seen in samples(spread.ravel(), len(self.vocabulary), full):
+            inside = np.all([words[starts] > 0 for words in seen], axis=0)
+            hashes, part = hashes[starts[inside]], chosen[inside]
+            order = np.argsort(hashes, kind="stable")
+            known = np.zeros(1 << (32 - int(shift)), bool)
+            known[hashes >> shift] = True
+            tables[name] = hashes[order], part[order], known, shift
+        return tables
+
+    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Parts, and where in ``ids`` a window agrees with them in all places of a sample."""
+        found = [np.empty(0, np.int64)]
+        beyond = 2 * max(ROUNDS.values())  # words that the walks from a stretch read after it
+        searched = [(full, a) for full, tables in self.tables.items() if tables for a in range(0, len(ids), STRETCH)]
+        for full, a in searched:
+            for name, hashes, _ in samples(ids[a : a + STRETCH + beyond], len(self.vocabulary), full):
+                known, part, maybe, shift = self.tables[full][name]
+                hashes = hashes[:STRETCH]
+                here = np.flatnonzero(maybe.take(hashes >> shift))
+                low, high = np.searchsorted(known, hashes[here]), np.searchsorted(known, hashes[here], "right")
+                count = high - low
+                which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                found.append(part[which] * len(ids) + np.repeat(here + a, count))
+        return np.divmod(np.unique(np.concatenate(found)), len(ids))
 
     def search(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text the items found in it, with the edits of the best match."""
@@ -124,42 +167,57 @@ class Items:
         words, first = [], [0]
         for text in texts:
             words += normal_words(text or "")
-            words.append(b"")  # unknown: no run of words crosses it
+            words.append(b"")  # unknown: equal to no word of an item
             first.append(len(words))
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
+        if not texts:
+            return found
+        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint32, len(words))
         first = np.array(first)
-        for q, (hashes, items, places) in self.anchors.items():
-            runs = self.runs(ids, q)
-            here = np.flatnonzero(runs >= 0)
-            low, high = np.searchsorted(hashes, runs[here]), np.searchsorted(hashes, runs[here], "right")
-            count = high - low
-            which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            start = np.repeat(here, count) - places[which]
-            owner = np.searchsorted(first, np.repeat(here, count), "right") - 1
-            windows = np.unique(np.stack([owner, items[which], start]), axis=1)
-            short = self.size[windows[1]] < MIN_WORDS
-            for k, i in np.unique(windows[:2, short], axis=1).T.tolist():
-                if self.patterns[i].search(texts[k].lower()):
-                    found[k][i] = 0
-            windows = windows[:, ~short]
-            for k in range(0, windows.shape[1], WINDOWS):
-                self._verify(ids, first, *windows[:, k : k + WINDOWS], found)
+        self._search_short(texts, ids, first, found)
+        part, start = self.windows(ids)
+        near = np.zeros(len(part), bool)
+        for k in range(0, len(part), WINDOWS):
+            near[k : k + WINDOWS] = self._near(ids, part[k : k + WINDOWS], start[k : k + WINDOWS])
+        part, start = part[near], start[near]
+        owner, item = np.searchsorted(first, start, "right") - 1, self.item[part]
+        begin = np.maximum(start - self.at[part] - self.edits[item], first[owner])
+        end = np.minimum(start - self.at[part] + self.size[item] + self.edits[item], first[owner + 1])
+        # Windows of a text and item that overlap are compared as one.
+        last: dict[tuple[int, int], int] = {}
+        spans: list[list[int]] = []
+        for k in np.argsort(begin, kind="stable").tolist():
+            key = int(owner[k]), int(item[k])
+            if key in last and begin[k] <= spans[last[key]][3]:
+                spans[last[key]][3] = max(spans[last[key]][3], int(end[k]))
+            else:
+                last[key] = len(spans)
+                spans.append([*key, int(begin[k]), int(end[k])])
+        for k, i, a, b in spans:
+            if found[k].get(i) != 0:
+                edits = int(fewest_edits(self.ids[i][None], self.size[i : i + 1], ids[None, a:b])[0])
+                if edits <= min(self.edits[i], found[k].get(i, edits)):
+                    found[k][i] = edits
         return found
 
-    def _verify(self, ids, first, owner, item, start, found) -> None:
-        """Sampled comparison of windows and items, then exact edit distances."""
-        walks, known = self.embed(item, start, ids), self.embedded[item]
-        place = np.moveaxis(self.places[:, :, item], 2, 0).reshape(len(item), -1)
-        same = np.take_along_axis(walks, place, 1) == np.take_along_axis(known, place, 1)
-        for k in np.flatnonzero(same.reshape(len(item), REPETITIONS, SAMPLED).all(2).any(1)):
-            i, best = int(item[k]), found[owner[k]]
-            most = int(self.edits[i])
-            if best.get(i) == 0:
-                continue
-            a, b = max(first[owner[k]], start[k] - most), min(first[owner[k] + 1], start[k] + self.size[i] + most)
-            edits = fewest_edits(self.ids[i], ids[a:b])
-            if edits <= min(most, best.get(i, most)):
-                best[i] = edits
+    def _search_short(self, texts, ids, first, found) -> None:
+        """Items of few words, as they are written."""
+        maybe = set()
+        for q, items in self.runs.items():
+            starts = np.flatnonzero(np.isin(ids[: len(ids) - q + 1], [run[0] for run in items]))
+            for at in starts.tolist():
+                for i in items.get(tuple(ids[at : at + q].tolist()), ()):
+                    maybe.add((int(np.searchsorted(first, at, "right")) - 1, i))
+        for k, i in maybe:
+            if self.patterns[i].search(texts[k].lower()):
+                found[k][i] = 0
+
+    def _near(self, ids: np.ndarray, part: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether each window holds its part with no more than the part's share of edits."""
+        most = self.length[part] * (100 - self.percent) // 100
+        slack = int(most.max())
+        at = start[:, None] + np.arange(-slack, self.parts.shape[1] + slack)
+        texts = np.where((at >= 0) & (at < len(ids)), ids[np.clip(at, 0, len(ids) - 1)], 0)
+        return fewest_edits(self.parts[part], self.length[part], texts) <= most
 
 
 def groups_of_texts(texts: pa.Array) -> Iterator[list[str | None]]:
@@ -175,8 +233,8 @@ def groups_of_texts(texts: pa.Array) -> Iterator[list[str | None]]:
 
 
 def item_blocks(benchmark: DataFrame, percent: int) -> Iterator[Items]:
-    """The items of ``benchmark(item_id, text)``, ``BLOCK_ITEMS`` at a time."""
-    names, words, short = [], [], {}
+    """The items of ``benchmark(item_id, text)``, about ``BLOCK_WORDS`` words at a time."""
+    names, words, short, size = [], [], {}, 0
     for row in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         ws = normal_words(row["text"])
         if ws:
@@ -184,9 +242,10 @@ def item_blocks(benchmark: DataFrame, percent: int) -> Iterator[Items]:
                 short[len(names)] = row["text"]
             names.append(row["item_id"])
             words.append(ws)
-        if len(names) == BLOCK_ITEMS:
+            size += len(ws)
+        if size >= BLOCK_WORDS:
             yield Items(names, words, short, percent)
-            names, words, short = [], [], {}
+            names, words, short, size = [], [], {}, 0
     if names:
         yield Items(names, words, short, percent)
 
