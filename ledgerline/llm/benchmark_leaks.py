@@ -145,21 +145,26 @@ class Items:
             tables[name] = hashes[order], part[order], known, shift
         return tables
 
-    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Parts, and where in ``ids`` a window agrees with them in all places of a sample."""
+    def windows(self, ids: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray]:
+        """Parts, and where in a stretch of ``ids`` a window holds them with no more than their share of edits.
+
+        Only windows that agree with a part in all places of a sample are compared."""
         found = [np.empty(0, np.int64)]
         beyond = 2 * max(ROUNDS.values())  # words that the walks from a stretch read after it
-        searched = [(full, a) for full, tables in self.tables.items() if tables for a in range(0, len(ids), STRETCH)]
-        for full, a in searched:
-            for name, hashes, _ in samples(ids[a : a + STRETCH + beyond], len(self.vocabulary), full):
-                known, part, maybe, shift = self.tables[full][name]
+        for full, tables in self.tables.items():
+            for name, hashes, _ in samples(ids[begin : begin + STRETCH + beyond], len(self.vocabulary), full) if tables else ():
+                known, part, maybe, shift = tables[name]
                 hashes = hashes[:STRETCH]
                 here = np.flatnonzero(maybe.take(hashes >> shift))
                 low, high = np.searchsorted(known, hashes[here]), np.searchsorted(known, hashes[here], "right")
                 count = high - low
                 which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                found.append(part[which] * len(ids) + np.repeat(here + a, count))
-        return np.divmod(np.unique(np.concatenate(found)), len(ids))
+                found.append(part[which] * STRETCH + np.repeat(here, count))
+        part, start = np.divmod(np.unique(np.concatenate(found)), STRETCH)
+        start += begin
+        near = [self._near(ids, part[k : k + WINDOWS], start[k : k + WINDOWS]) for k in range(0, len(part), WINDOWS)]
+        near = np.concatenate([np.empty(0, bool), *near])
+        return part[near], start[near]
 
     def search(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text the items found in it, with the edits of the best match."""
@@ -174,11 +179,8 @@ class Items:
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint32, len(words))
         first = np.array(first)
         self._search_short(texts, ids, first, found)
-        part, start = self.windows(ids)
-        near = np.zeros(len(part), bool)
-        for k in range(0, len(part), WINDOWS):
-            near[k : k + WINDOWS] = self._near(ids, part[k : k + WINDOWS], start[k : k + WINDOWS])
-        part, start = part[near], start[near]
+        stretches = [self.windows(ids, begin) for begin in range(0, len(ids), STRETCH)]
+        part, start = (np.concatenate(column) for column in zip(*stretches))
         owner, item = np.searchsorted(first, start, "right") - 1, self.item[part]
         begin = np.maximum(start - self.at[part] - self.edits[item], first[owner])
         end = np.minimum(start - self.at[part] + self.size[item] + self.edits[item], first[owner + 1])

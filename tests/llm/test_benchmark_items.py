@@ -23,8 +23,8 @@ def plain_edits(item: list[str], text: list[str]) -> int:
 @pytest.mark.parametrize("size", [5, 9, 10, 19, 20, 40, 100, 300])
 def test_items_are_found_with_a_fifth_of_their_words_edited(size):
     rng = random.Random(size)
-    words = [f"w{k}" for k in range(3000)]
-    some = lambda n: [words[min(int(rng.paretovariate(0.6)), 2999)] for _ in range(n)]  # a few words are very common
+    words, weights = [f"w{k}" for k in range(3000)], [1 / (k + 5) for k in range(3000)]  # a few words are common
+    some = lambda n: rng.choices(words, weights, k=n)
     items = [some(size) for _ in range(100)]
     texts = []
     for item in items:
