@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import keeps_columns
+
 #: Words of items sent to the executors at once; larger benchmarks take several passes over the texts.
 BLOCK_WORDS = 400_000
 #: Items with fewer words are found only as they are written, but for case and white space.
@@ -276,6 +278,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     return result
 
 
+@keeps_columns
 def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; see ``benchmark_leaks``."""
     for items in item_blocks(benchmark, percent):

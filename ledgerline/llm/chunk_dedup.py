@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.batches import small_parts
+from ledgerline.llm.batches import keeps_columns, small_parts
 from ledgerline.llm.paths import stored
 
 #: Bytes on either side over which a boundary's hash is the highest; chunks have about twice as many.
@@ -121,6 +121,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return spans.drop("sources").join(ids, "row").join(sources, "source").select("doc_id", "start", "end", "source_doc_id")
 
 
+@keeps_columns
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage left in one document only.
 
@@ -131,7 +132,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def rest(text: str, spans: list) -> str:
+        def rest(text: str | None, spans: list) -> str | None:
+            if text is None:
+                return None
             whole, kept, at = text.encode(), [], 0
             for start, end in sorted((s["start"], s["end"]) for s in spans):
                 kept.append(whole[at:start])

@@ -29,9 +29,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.batches import as_bytes, small_parts
+from ledgerline.llm.batches import as_bytes, keeps_columns, small_parts
 from ledgerline.llm.paths import stored
 from ledgerline.operators.graph import connected_components
 
@@ -239,6 +240,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return named.select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "set_id")
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest
     ``doc_id`` (then the smallest set id). Rows without words are kept."""
@@ -251,7 +253,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = near_duplicate_groups(docs, width, percent)
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set_id")).alias("best")
     kept = groups.where("set_id is not null").groupBy("component_id").agg(best).select("best.doc_id", "best.set_id")
-    rows = docs.mapInArrow(tagged, docs.schema.simpleString()[7:-1] + f",{SET}:bigint")
+    rows = docs.mapInArrow(tagged, StructType([*docs.schema.fields, StructField(SET, LongType())]))
     same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows[SET] == kept["set_id"])
     chosen = rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", SET])
     return chosen.unionByName(rows.where(F.col(SET).isNull())).drop(SET)
