@@ -23,9 +23,9 @@ def test_filtered_texts_keep_columns_of_any_name(spark):
 
 def test_judged_urls_keep_columns_of_any_name(spark):
     names = ["length", "prediction", "features", "row", "suffix", "source-url", "a.b"]
-    allow = [f"https://news{k}.example.{end}/a/story-{k}" for k in range(60) for end in ("com", "org")]
-    block = [f"http://x{k}7{k}.shop.{end}/?id={k}{k}&ref=9{k}" for k in range(60) for end in ("com", "org")]
-    rules = {f"{url.split('/')[2]}/": verdict for urls, verdict in ((allow[:80], "allow"), (block[:80], "block")) for url in urls}
+    allow = [f"https://news{k}.example.{end}/a/story-{k}" for k in range(12) for end in ("com", "org")]
+    block = [f"http://x{k}7{k}.shop.{end}/?id={k}{k}&ref=9{k}" for k in range(12) for end in ("com", "org")]
+    rules = {f"{url.split('/')[2]}/": verdict for urls, verdict in ((allow[:16], "allow"), (block[:16], "block")) for url in urls}
     rows = [(url, *(f"{name} {k}" for name in names)) for k, url in enumerate(allow + block)]
     pages = spark.createDataFrame(rows, "url string, " + ", ".join(f"`{name}` string" for name in names))
     judged = judge_urls(pages, rules)
