@@ -70,3 +70,17 @@ def test_incremental_load_reads_only_touched_months(spark, sf0001):
     stored = store.read("fact_retail_sales").where(F.col(warehouse.PARTITION_COLUMN).isin([dt.date(2024, 12, 1)]))
     plan = _plan(stored)
     assert "PartitionFilters: [isnotnull(load_month" in plan and "2024-12-01" in plan
+
+
+def test_sales_facts_are_sorted_once_and_never_gathered_by_name(spark, sf0001):
+    # Without the threshold, joins are planned as for tables whose estimated size is large.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = warehouse.warehouse_from(spark, sf0001)
+        for name in warehouse.FACT_KEYS:
+            plan = _plan(wh[name])
+            assert "SortMergeJoin" not in plan
+            assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
