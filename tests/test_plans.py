@@ -3,6 +3,8 @@ joins sales rows to campaigns on a range, aggregates combine map-side."""
 
 import tempfile
 
+import pytest
+
 from ledgerline.plans import dashboards, marts, reports, vendor_a, warehouse
 from ledgerline.sources.store import TableStore
 
@@ -84,3 +86,13 @@ def test_sales_facts_are_sorted_once_and_never_gathered_by_name(spark, sf0001):
             assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        dashboards.run_kpi_sales,
+    ],
+)
+def test_figures_read_several_times_compute_the_fact_once(spark, sf0001, run):
+    assert "FileScan" not in _plan(run(spark, sf0001))
