@@ -92,6 +92,7 @@ def test_sales_facts_are_sorted_once_and_never_gathered_by_name(spark, sf0001):
     "run",
     [
         dashboards.run_kpi_sales, dashboards.run_kpi_stock_on_hand, dashboards.run_kpi_coverage_days,
+        dashboards.run_kpi_inventory_turnover,
     ],
 )
 def test_figures_read_several_times_compute_the_fact_once(spark, sf0001, run):
