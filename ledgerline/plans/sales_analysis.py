@@ -103,8 +103,9 @@ def store_revenue_alerts(retail_fact: DataFrame, weeks: int = 7, spreads: float
     """Store days whose revenue is more than ``spreads`` usual deviations from the median of
     the same weekday in the ``weeks`` before.
 
-    Days without rows count as 0. Works on one row per store and day."""
-    daily = retail_fact.groupBy("store_id", "date").agg(F.coalesce(F.sum(col("units_sold") * col("price")), F.lit(0)).cast("decimal(38,6)").alias("revenue"))
+    Days without rows count as 0. Works on one row per store and day, checkpointed so that the
+    fact is computed once."""
+    daily = retail_fact.groupBy("store_id", "date").agg(F.coalesce(F.sum(col("units_sold") * col("price")), F.lit(0)).cast("decimal(38,6)").alias("revenue")).checkpoint()
     span = daily.groupBy("store_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     days = span.select("store_id", F.explode(F.sequence("first", "last")).alias("date")).join(daily, ["store_id", "date"], "left")
     days = days.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(38,6)"))
