@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from ledgerline.plans import dashboards, marts, reports, sales_analysis, vendor_a, warehouse
+from ledgerline.plans import dashboards, forecasting, marts, reports, sales_analysis, vendor_a, warehouse
 from ledgerline.sources.store import TableStore
 
 
@@ -92,7 +92,7 @@ def test_sales_facts_are_sorted_once_and_never_gathered_by_name(spark, sf0001):
     "run",
     [
         dashboards.run_kpi_sales, dashboards.run_kpi_stock_on_hand, dashboards.run_kpi_coverage_days,
-        dashboards.run_kpi_inventory_turnover, sales_analysis.run_store_revenue_alerts,
+        dashboards.run_kpi_inventory_turnover, sales_analysis.run_store_revenue_alerts, forecasting.run_demand_forecast_model,
     ],
 )
 def test_figures_read_several_times_compute_the_fact_once(spark, sf0001, run):
